@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adpulse.functions.text import split_on_spaces, utf8_text
 
 CLICK_COLUMNS = ("ts_ms", "area", "city", "userid", "adid")
 
@@ -25,42 +24,52 @@ BAD_TIMESTAMP = "bad_timestamp"
 # line break does not slip through as it would with ``$``.
 _TIMESTAMP_PATTERN = r"^[+-]?[0-9]+\z"
 
+# Five fields or more once trailing empty fields are dropped: four single-space
+# separators, then some non-space character after the fourth.  DOTALL so that
+# ``.`` also crosses carriage returns and other line breaks.
+_FIVE_FIELDS_PATTERN = r"(?s)^[^ ]* [^ ]* [^ ]* [^ ]* .*[^ ]"
+
 # Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999: the
 # span in which a day or minute label is defined.
 _MIN_LABEL_MS = -62135596800000
 _MAX_LABEL_MS = 253402300799999
 
 
-def click_struct(payload: Column) -> Column:
-    """Parse a binary click-log payload into a struct.
+def click_timestamp(line: Column) -> Column:
+    """The first field as epoch milliseconds, or null if it is not a valid one."""
+    first = F.substring_index(line, " ", 1)
+    return F.when(first.rlike(_TIMESTAMP_PATTERN), first.try_cast("bigint"))
 
-    Fields: ``line`` (decoded text), ``ts_ms``, ``area``, ``city``, ``userid``,
-    ``adid`` and ``reject_reason`` (null for a valid click).
-    """
-    line = utf8_text(payload)
-    return click_struct_from_text(line)
 
+def is_click_line(line: Column) -> Column:
+    """True for a valid click line (see the module docstring); never null."""
+    valid = line.rlike(_FIVE_FIELDS_PATTERN) & click_timestamp(line).isNotNull()
+    return F.coalesce(valid, F.lit(False))
 
-def click_struct_from_text(line: Column) -> Column:
-    parts = split_on_spaces(line)
-    first = F.get(parts, 0)
-    ts_ms = F.when(first.rlike(_TIMESTAMP_PATTERN), first.try_cast("bigint"))
-    reason = (
+
+def click_reject_reason(line: Column) -> Column:
+    """Why a line is not a valid click, or null if it is one."""
+    return (
         F.when(line.isNull() | (line == ""), F.lit(NULL_OR_EMPTY))
-        .when(F.size(parts) < 5, F.lit(TOO_FEW_FIELDS))
-        .when(ts_ms.isNull(), F.lit(BAD_TIMESTAMP))
-    )
-    return F.struct(
-        line.alias("line"),
-        ts_ms.alias("ts_ms"),
-        F.get(parts, 1).alias("area"),
-        F.get(parts, 2).alias("city"),
-        F.get(parts, 3).alias("userid"),
-        F.get(parts, 4).alias("adid"),
-        reason.alias("reject_reason"),
+        .when(~line.rlike(_FIVE_FIELDS_PATTERN), F.lit(TOO_FEW_FIELDS))
+        .when(click_timestamp(line).isNull(), F.lit(BAD_TIMESTAMP))
     )
 
 
+def click_fields(line: Column) -> list[Column]:
+    """``ts_ms, area, city, userid, adid`` of a valid click line.
+
+    The split stops after the sixth piece, so a long tail of extra fields or a
+    large payload is not cut into pieces that are thrown away.
+    """
+    parts = F.split(line, " ", 6)
+    return [click_timestamp(line).alias("ts_ms"),
+            F.get(parts, 1).alias("area"),
+            F.get(parts, 2).alias("city"),
+            F.get(parts, 3).alias("userid"),
+            F.get(parts, 4).alias("adid")]
+
+
 def _local_wall_clock(ts_ms: Column, tz: str) -> Column:
     """Event time as a zone-free wall clock in ``tz``.
 

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.clicks import (
+    CLICK_COLUMNS,
     arrival_batch,
     click_day,
+    click_fields,
     click_minute,
-    click_struct,
+    click_reject_reason,
+    is_click_line,
 )
 from adpulse.functions.text import utf8_text
 from adpulse.operators.joins import broadcast_if_bounded
@@ -45,10 +48,14 @@ def of_topics(messages: DataFrame, topics: str | Iterable[str]) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies are exact, so any one is kept.  Callers project to the columns they
-    need first: the shuffle then carries parsed fields, not raw payloads.
+    Copies of a message are exact, and every column callers derive from a
+    message is a function of it, so distinct rows are distinct messages.
+    ``distinct`` plans a hash aggregate (``dropDuplicates`` on the key alone
+    would keep ``first()`` of string columns and fall back to sorting).
+    Callers project to the columns they need first: the shuffle then carries
+    parsed fields, not raw payloads.
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.distinct()
 
 
 def message_values(messages: DataFrame) -> DataFrame:
@@ -77,16 +84,29 @@ def with_batch(messages: DataFrame, seconds: int = 3,
     return messages.withColumn("batch_id", arrival_batch(F.col(arrival), seconds))
 
 
-def parsed_click_messages(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
-    """Every message of the click topic, parsed, before any filtering.
+def click_topic_lines(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
+    """Messages of the click topic with the payload decoded: topic, partition, offset,
+    timestamp, line."""
+    return of_topics(messages, topic).select(
+        "topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("line"))
 
-    Columns: topic, partition, offset, timestamp, line, ts_ms, area, city,
-    userid, adid, reject_reason.  Not de-duplicated.
+
+def classify_clicks(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
+    """Every distinct message of the click topic, parsed or quarantined.
+
+    Columns: partition, offset, timestamp, ts_ms, area, city, userid, adid
+    (null for rejects), value (the text, for rejects only) and reason (null
+    for valid clicks).  Used where one pass must feed both outputs.
     """
-    return (of_topics(messages, topic)
-            .select("topic", "partition", "offset", "timestamp",
-                    click_struct(F.col("value")).alias("c"))
-            .select("topic", "partition", "offset", "timestamp", "c.*"))
+    lines = click_topic_lines(messages, topic).withColumn("valid", is_click_line(F.col("line")))
+    valid = F.col("valid")
+    fields = [F.when(valid, field).alias(field_name)
+              for field, field_name in zip(click_fields(F.col("line")), CLICK_COLUMNS)]
+    classified = lines.select(
+        "topic", "partition", "offset", "timestamp", *fields,
+        F.when(~valid, F.col("line")).alias("value"),
+        F.when(~valid, click_reject_reason(F.col("line"))).alias("reason"))
+    return distinct_messages(classified).drop("topic")
 
 
 def parse_clicks(messages: DataFrame, topic: str = CLICK_TOPIC,
@@ -97,17 +117,16 @@ def parse_clicks(messages: DataFrame, topic: str = CLICK_TOPIC,
     Invalid lines are left out (see :func:`click_rejects`); with ``strict``
     the first invalid line fails the job instead.
     """
-    parsed = parsed_click_messages(messages, topic)
+    lines = click_topic_lines(messages, topic)
     if strict:
-        parsed = parsed.withColumn("reject_reason", F.when(
-            F.col("reject_reason").isNotNull(),
-            F.raise_error(F.concat(
+        lines = lines.withColumn("line", F.when(
+            is_click_line(F.col("line")), F.col("line")).otherwise(F.raise_error(F.concat(
                 F.lit("invalid click line at partition "), F.col("partition").cast("string"),
                 F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "),
-                F.col("reject_reason")))))
-    valid = parsed.where(F.col("reject_reason").isNull()).select(
-        "topic", "partition", "offset", "timestamp", "ts_ms", "area", "city", "userid", "adid")
-    return distinct_messages(valid).drop("topic")
+                click_reject_reason(F.col("line")))).cast("string")))
+    valid = lines.where(is_click_line(F.col("line")))
+    typed = valid.select("topic", "partition", "offset", "timestamp", *click_fields(F.col("line")))
+    return distinct_messages(typed).drop("topic")
 
 
 def click_rejects(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
@@ -116,10 +135,10 @@ def click_rejects(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
     Columns: partition, offset, value (decoded text, null stays null), reason.
     Together with :func:`parse_clicks` it covers every message exactly once.
     """
-    parsed = parsed_click_messages(messages, topic)
-    bad = parsed.where(F.col("reject_reason").isNotNull()).select(
+    lines = click_topic_lines(messages, topic)
+    bad = lines.where(~is_click_line(F.col("line"))).select(
         "topic", "partition", "offset", F.col("line").alias("value"),
-        F.col("reject_reason").alias("reason"))
+        click_reject_reason(F.col("line")).alias("reason"))
     return distinct_messages(bad).drop("topic")
 
 
