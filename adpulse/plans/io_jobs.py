@@ -19,6 +19,9 @@ from adpulse.plans.tables import table, table_path
 from adpulse.session import run_folder
 from adpulse.sinks.counter_store import CounterStore
 from adpulse.sinks.files import write_files, write_json
+from adpulse.sinks.kafka import append_to_landing, message_records
+from adpulse.functions.clicks import click_line
+from adpulse.sources.messages import parse_clicks
 from adpulse.sources.files import json_objects, json_rejects, preview, read_files
 
 
@@ -137,3 +140,38 @@ def blacklist_with_offenders(spark: SparkSession, tables: str, threshold: int =
     insert_if_absent(once, offenders).write.parquet(f"{folder}/black_list_2")
     return spark.read.parquet(f"{folder}/black_list_2").select(
         "userid", F.col("added_at").cast("timestamp"))
+
+
+def published_lines(spark: SparkSession, tables: str, topic: str = "lines") -> DataFrame:
+    """Received lines published as keyless messages to ``topic``; the new messages.
+
+    Published to a stored landing of the topic; ``adpulse.sinks.kafka.publish``
+    sends the same records to a broker.
+    """
+    folder = f"{run_folder(spark, 'publish')}/landing"
+    records = message_records(table(spark, tables, "socket_lines"), topic)
+    append_to_landing(records, folder)
+    landed = spark.read.parquet(folder).where(F.col("topic") == topic)
+    return landed.select("key", F.col("value").cast("string").alias("value"))
+
+
+def published_click_lines(spark: SparkSession, tables: str, topic: str = "click_lines") -> DataFrame:
+    """Valid clicks with no empty field turned back into log lines and published."""
+    parsed = parse_clicks(table(spark, tables, "topic_messages"))
+    fields = ["area", "city", "userid", "adid"]
+    complete = parsed
+    for name in fields:
+        complete = complete.where(F.col(name).isNotNull() & (F.col(name) != ""))
+    lines = complete.select(click_line(F.col("ts_ms"), *(F.col(n) for n in fields)).alias("value"))
+    folder = f"{run_folder(spark, 'publish-clicks')}/landing"
+    append_to_landing(message_records(lines, topic), folder)
+    landed = spark.read.parquet(folder).where(F.col("topic") == topic)
+    return landed.select("key", F.col("value").cast("string").alias("value"))
+
+
+PUBLISHED_CLICK_LINES_SQL = f"""WITH {LABELLED_CLICKS_SQL}
+SELECT NULL::BLOB AS key, concat_ws(' ', CAST(ts_ms AS VARCHAR), area, city, userid, adid) AS value
+FROM valid_clicks
+WHERE area <> '' AND city <> '' AND userid <> '' AND adid <> ''"""
+
+PUBLISHED_LINES_SQL = "SELECT NULL::BLOB AS key, value FROM socket_lines"

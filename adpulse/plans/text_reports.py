@@ -148,3 +148,6 @@ def consumed_from_offsets(spark: SparkSession, tables: str) -> DataFrame:
     picked = messages_from_offsets(spark, tables)
     return picked.select(*MESSAGE_KEY, utf8_text(F.col("value")).alias("value"))
 
+
+
+LINE_VALUES_SQL = "SELECT value FROM socket_lines"

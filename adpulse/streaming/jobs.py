@@ -193,3 +193,58 @@ def offset_reader_messages(spark: SparkSession, tables: str) -> DataFrame:
      .option("checkpointLocation", f"{state}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     return consumed.read().drop("epoch")
+
+
+CLICK_BATCH_SCHEMA = ("batch_id bigint, partition int, offset bigint, ts_ms bigint, "
+                      "area string, city string, userid string, adid string")
+
+
+def clicks_handed_to_writer(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid clicks of each micro-batch handed to a per-partition writer; what it received."""
+    from adpulse.streaming.partition_sink import (
+        JsonLinesPartitionWriter,
+        committing_batch_writer,
+        read_received,
+    )
+
+    state = run_folder(spark, "partition-sink")
+    writer = JsonLinesPartitionWriter(f"{state}/received")
+
+    def prepare(batch: DataFrame, epoch: int) -> DataFrame:
+        clicks = parse_clicks(batch)
+        return clicks.select(arrival_batch(F.col("timestamp")).alias("batch_id"), "partition",
+                             "offset", "ts_ms", "area", "city", "userid", "adid")
+
+    stream = landing_stream(spark, tables, "topic_messages.parquet")
+    (stream.writeStream.foreachBatch(committing_batch_writer(writer, prepare))
+     .option("checkpointLocation", f"{state}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return read_received(spark, writer, CLICK_BATCH_SCHEMA)
+
+
+def _line_feed(spark: SparkSession, tables: str) -> DataFrame:
+    from adpulse.sources.line_source import SOURCE_NAME, register
+
+    register(spark)
+    return (spark.readStream.format(SOURCE_NAME)
+            .option("path", table_path(tables, "socket_lines")).load())
+
+
+def line_feed_values(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines delivered by the registered line source, read to the end."""
+    state = run_folder(spark, "line-feed")
+    lines = EpochTable(spark, f"{state}/tables", "lines", "value string")
+    lines.create()
+    (_line_feed(spark, tables).writeStream
+     .foreachBatch(lambda frame, epoch: lines.write(frame.select("value"), epoch))
+     .option("checkpointLocation", f"{state}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return lines.read().select("value")
+
+
+def line_feed_word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-batch word counts over lines delivered by the registered line source."""
+    state = run_folder(spark, "line-feed-word-count")
+    job = WordCountStreamJob(spark, state, text_lines(arrival="received_at"))
+    job.run_available(_line_feed(spark, tables), f"{state}/checkpoint")
+    return job.counts()
