@@ -98,6 +98,9 @@ def landing_written_back(spark: SparkSession, tables: str) -> DataFrame:
     return read_files(spark, target, "parquet")
 
 
+CATEGORIES_SQL = "SELECT id, name, category1_id FROM base_category2"
+
+
 def category_preview(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     """At most ``n`` rows of the second-level categories, shown and returned."""
     return preview(table(spark, tables, "base_category2"), n)
