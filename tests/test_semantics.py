@@ -75,9 +75,11 @@ def test_ban_loop_table_form(spark):
     assert _last_trend(run.trend(width=2), BASE_BATCH + 2) == EXPECTED_LAST_TREND
 
 
-def test_ban_loop_live_form_one_batch_per_delivery(spark, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [1, 100])
+def test_ban_loop_live_form_one_batch_per_delivery(spark, tmp_path, snapshot_every):
     landing = str(tmp_path / "landing")
-    job = AdStreamJob(spark, str(tmp_path / "state"), threshold=3, width=2, print_rows=0)
+    job = AdStreamJob(spark, str(tmp_path / "state"), threshold=3, width=2, print_rows=0,
+                      snapshot_every=snapshot_every)
     for batch in range(3):
         rows = [r for r in BAN_CASE if r[0] == batch]
         frame = messages(spark, rows).withColumn("offset", F.col("offset") + 100 * batch)
