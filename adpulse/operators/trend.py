@@ -36,12 +36,15 @@ def batch_minute_counts(clicks: DataFrame) -> DataFrame:
 
 
 def spread_over_windows(per_batch: DataFrame, width: int, last_batch: Column,
-                        keys: list[str], first_batch: Column | None = None) -> DataFrame:
+                        keys: list[str], first_batch: Column | None = None,
+                        cluster_by: list[str] | None = None) -> DataFrame:
     """Sum ``count`` per window end n over batches n-width+1..n, for n <= ``last_batch``.
 
     ``per_batch`` has ``batch_id``, ``keys`` and ``count``.  Window ends run from
     the first batch with data (or ``first_batch``) to ``last_batch``, including
-    ends in gaps without data, as long as their window is not empty.
+    ends in gaps without data, as long as their window is not empty.  With
+    ``cluster_by`` the spread rows are shuffled once by window end and those
+    columns, so that a later grouping by them needs no second shuffle.
     """
     if width < 1:
         raise ValueError("window width must be at least 1")
@@ -52,6 +55,8 @@ def spread_over_windows(per_batch: DataFrame, width: int, last_batch: Column,
     shifted = shifted.where(F.col("end") <= last_batch)
     if first_batch is not None:
         shifted = shifted.where(F.col("end") >= first_batch)
+    if cluster_by:
+        shifted = shifted.repartition("end", *cluster_by)
     return (shifted.groupBy(F.col("end").alias("batch_id"), *keys)
             .agg(F.sum("count").cast("bigint").alias("count")))
 
@@ -60,5 +65,5 @@ def windowed_trend(per_batch_minutes: DataFrame, width: int, last_batch: Column,
                    first_batch: Column | None = None) -> DataFrame:
     """Per window end and ad, the sorted per-minute counts of the window."""
     spread = spread_over_windows(per_batch_minutes, width, last_batch, ["adid", "hm"],
-                                 first_batch)
+                                 first_batch, cluster_by=["adid"])
     return series_of(spread, ["batch_id", "adid"])

@@ -29,21 +29,18 @@ def print_batches(rows: DataFrame, out: TextIO | None = None, batch: str = "batc
     """Print ``rows`` grouped by batch under a header per batch.
 
     ``rows`` is already cut to a few rows per batch.  Each row is rendered as
-    JSON inside the JVM and the lines are streamed to the driver one
+    JSON inside the JVM and the blocks are streamed to the driver one
     partition at a time.
     """
     stream = out or sys.stdout
     others = [c for c in rows.columns if c != batch]
-    lines = rows.select(F.col(batch).alias("_batch"),
-                        F.to_json(F.struct(*others)).alias("_text"))
-    current = None
-    for row in lines.orderBy("_batch").toLocalIterator(prefetchPartitions=True):
-        if row["_batch"] != current:
-            current = row["_batch"]
-            stream.write("-------------------------------------------\n"
-                         f"{title}: {current}\n"
-                         "-------------------------------------------\n")
-        stream.write(row["_text"] + "\n")
+    rule = "-------------------------------------------"
+    # One text block per batch, built in the JVM: the driver receives a few
+    # strings per batch instead of Python rows.
+    blocks = rows.groupBy(F.col(batch).alias("_batch")).agg(
+        F.concat_ws("\n", F.collect_list(F.to_json(F.struct(*others)))).alias("_text"))
+    for row in blocks.orderBy("_batch").toLocalIterator(prefetchPartitions=True):
+        stream.write(f"{rule}\n{title}: {row['_batch']}\n{rule}\n{row['_text']}\n")
     stream.flush()
 
 
