@@ -41,21 +41,34 @@ def ban_batches(clicks: DataFrame, stored_totals: DataFrame | None = None,
 
     ``clicks`` holds the clicks of users not already banned, with ``batch_id``,
     ``dt``, ``userid`` and ``adid``.  ``stored_totals`` (dt, userid, adid, count)
-    are the totals before the first batch.  Clicks are first reduced to one row
-    per key and batch, so the window partition of even the hottest (day, user,
+    are the totals before the first batch.
+    """
+    return bans_from_batch_counts(key_batch_counts(clicks), stored_totals, threshold)
+
+
+def key_batch_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per (dt, userid, adid, batch_id), as ``count``."""
+    return clicks.groupBy(*USER_AD_KEY, "batch_id").agg(F.count(F.lit(1)).alias("count"))
+
+
+def bans_from_batch_counts(per_batch: DataFrame, stored_totals: DataFrame | None = None,
+                           threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Ban batches from clicks already counted per (dt, userid, adid, batch_id).
+
+    Counting first means the window partition of even the hottest (day, user,
     ad) holds at most one row per batch of that day.
     """
-    per_batch = clicks.groupBy(*USER_AD_KEY, "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_batch.select(*USER_AD_KEY, "batch_id", F.col("count").alias("n"))
     if stored_totals is not None:
         # Stored totals enter the running sum as a row before every batch.
         seed = stored_totals.select(
             *USER_AD_KEY, F.lit(None).cast("bigint").alias("batch_id"),
             F.col("count").cast("bigint").alias("n"))
-        per_batch = per_batch.unionByName(seed)
+        counts = counts.unionByName(seed)
     upto = (Window.partitionBy(*USER_AD_KEY)
             .orderBy(F.col("batch_id").asc_nulls_first())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = per_batch.withColumn("total", F.sum("n").over(upto))
+    running = counts.withColumn("total", F.sum("n").over(upto))
     crossing = running.where(F.col("batch_id").isNotNull() & (F.col("total") >= threshold))
     return crossing.groupBy("userid").agg(F.min("batch_id").alias("banned_batch"))
 
