@@ -75,6 +75,21 @@ def rejected_click_lines(spark: SparkSession, tables: str) -> DataFrame:
     return click_rejects(table(spark, tables, "topic_messages"))
 
 
+def rejected_line_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantined click-topic messages per arrival day and reason.
+
+    A daily view of producer quality: how many messages could not be parsed,
+    and why (empty, too few fields, bad timestamp).
+    """
+    messages = table(spark, tables, "topic_messages")
+    rejects = click_rejects(messages)
+    arrived = messages.select("partition", "offset", F.date_format(
+        F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz")),
+        "yyyy-MM-dd").alias("arrival_dt")).where(F.col("topic") == "ads_log").distinct()
+    return (rejects.join(arrived, ["partition", "offset"])
+            .groupBy("arrival_dt", "reason").agg(F.count(F.lit(1)).alias("count")))
+
+
 def click_days(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
     """Each click with the calendar day of its event time in ``tz``."""
     parsed = parse_clicks(table(spark, tables, "topic_messages"))

@@ -68,6 +68,37 @@ def test_rejects_and_clicks_cover_every_click_message_once(spark, small_tables):
                                                      "bad_timestamp"}
 
 
+def test_reject_summary_counts_like_python(spark, small_tables):
+    import re
+    want: collections.Counter = collections.Counter()
+    seen = set()
+    for row in landing_rows(small_tables):
+        key = (row["partition"], row["offset"])
+        if row["topic"] != "ads_log" or key in seen:
+            continue
+        seen.add(key)
+        value = row["value"]
+        line = None if value is None else value.decode("utf-8", "replace")
+        parts = [] if line is None else line.split(" ")
+        while len(parts) > 1 and parts[-1] == "":
+            parts.pop()
+        if line is not None and line.strip(" ") == "" and line != "":
+            parts = []
+        if line is None or line == "":
+            reason = "null_or_empty"
+        elif len(parts) < 5:
+            reason = "too_few_fields"
+        elif not re.fullmatch(r"[+-]?[0-9]+", parts[0]) or not (
+                -(2 ** 63) <= int(parts[0]) < 2 ** 63):
+            reason = "bad_timestamp"
+        else:
+            continue
+        want[(row["timestamp"].strftime("%Y-%m-%d"), reason)] += 1
+    got = {(r.arrival_dt, r.reason): r["count"]
+           for r in click_reports.rejected_line_summary(spark, small_tables).collect()}
+    assert got == dict(want)
+
+
 def test_weighted_assignment_is_stable_and_follows_weights(spark, small_tables):
     cities = table(spark, small_tables, "city_info")
     users = spark.range(20_000).select(F.col("id").cast("string").alias("userid"))
