@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,11 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     that they survive the loss of any executor.  The setting is read from the
     session; it is an error to run a stateful job without it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or context.getConf().get("spark.checkpoint.dir", None)
+            or context.getCheckpointDir())
+    if not root and context.master.startswith("local"):
+        # A single-machine session: its own scratch folder is shared by all tasks.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; stateful jobs need a shared folder")
