@@ -182,3 +182,58 @@ def test_word_counts_restart_every_batch(spark):
     counts = {(r.batch_id, r.word): r["count"]
               for r in word_counts(lines, by=("batch_id",)).collect()}
     assert counts == {(0, "a"): 2, (0, "b"): 1, (1, "a"): 1}
+
+
+class StopAfterTwoOutputs(AdStreamJob):
+    """The ad job, stopping once between the second and third output of batch 1."""
+
+    stopped = False
+
+    def outputs(self):
+        steps = super().outputs()
+        if StopAfterTwoOutputs.stopped:
+            return steps
+
+        def stop(staged):
+            if staged.epoch == 1:
+                StopAfterTwoOutputs.stopped = True
+                raise RuntimeError("stopped between two outputs")
+        return steps[:2] + [stop] + steps[2:]
+
+
+def test_stop_between_outputs_and_restart_from_the_checkpoint(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    landing = str(tmp_path / "landing")
+    checkpoint = str(tmp_path / "checkpoint")
+    job = StopAfterTwoOutputs(spark, str(tmp_path / "state"), threshold=3, width=2,
+                              print_rows=0)
+    for batch in range(3):
+        rows = [r for r in BAN_CASE if r[0] == batch]
+        frame = messages(spark, rows).withColumn("offset", F.col("offset") + 100 * batch)
+        frame.write.mode("append").parquet(landing)
+        try:
+            job.run_available(landing_stream(spark, landing), checkpoint)
+        except StreamingQueryException:
+            job.run_available(landing_stream(spark, landing), checkpoint)
+    assert StopAfterTwoOutputs.stopped
+    assert _as_dict(job.user_ad_totals(), USER_AD_KEY) == EXPECTED_USER_AD
+    assert _as_dict(job.area_city_totals(), AREA_CITY_AD_KEY) == EXPECTED_AREA
+    assert [(r.userid, r.banned_batch) for r in job.bans().collect()] == [("u1", BASE_BATCH + 1)]
+
+
+def test_word_counts_resume_from_the_checkpoint(spark, tmp_path):
+    from adpulse.streaming.word_count import WordCountStreamJob, message_lines
+
+    landing = str(tmp_path / "landing")
+    checkpoint = str(tmp_path / "checkpoint")
+    job = WordCountStreamJob(spark, str(tmp_path / "state"), message_lines(), print_rows=0)
+    texts = [(0, "a b a"), (1, "a"), (2, "b  c")]
+    for batch, text in texts:
+        frame = messages(spark, [(batch, text)]).withColumn("offset", F.lit(batch).cast("bigint"))
+        frame.write.mode("append").parquet(landing)
+        job.run_available(landing_stream(spark, landing), checkpoint)
+    job.run_available(landing_stream(spark, landing), checkpoint)
+    counts = {(r.batch_id - BASE_BATCH, r.word): r["count"] for r in job.counts().collect()}
+    assert counts == {(0, "a"): 2, (0, "b"): 1, (1, "a"): 1, (2, "b"): 1, (2, ""): 1,
+                      (2, "c"): 1}
