@@ -2,14 +2,13 @@
 
 The window is counted in batches (40 batches of 3 seconds are two minutes) and
 selects clicks by arrival, while the minute label is the event time.  Clicks
-are first reduced to one count per (batch, ad, minute); each count then
-contributes to the ``width`` windows that contain its batch.  That multiplies
-the reduced counts, never the raw clicks, by the width.
+are first reduced to one count per (batch, ad, minute); window sums are then
+computed from those counts, never from raw clicks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 40
@@ -61,9 +60,38 @@ def spread_over_windows(per_batch: DataFrame, width: int, last_batch: Column,
             .agg(F.sum("count").cast("bigint").alias("count")))
 
 
+def windowed_sums(per_batch: DataFrame, width: int, last_batch: Column, keys: list[str],
+                  first_batch: Column | None = None) -> DataFrame:
+    """Per window end n and ``keys``: the sum of ``count`` over batches n-width+1..n.
+
+    Built from change points: a count enters the window at its batch and leaves
+    ``width`` batches later.  A running sum over the change points of each key
+    gives the window sum between consecutive changes, and only those spans with
+    a positive sum are expanded to one row per window end.  The shuffles carry
+    twice the per-batch counts and the result rows, not ``width`` copies.  Ends
+    run up to ``last_batch`` and from ``first_batch`` when given.
+    """
+    if width < 1:
+        raise ValueError("window width must be at least 1")
+    enters = per_batch.select(*keys, F.col("batch_id").alias("at"), F.col("count").alias("change"))
+    leaves = per_batch.select(*keys, (F.col("batch_id") + width).alias("at"),
+                              (-F.col("count")).alias("change"))
+    changes = (enters.unionByName(leaves).repartition(*keys)
+               .groupBy(*keys, "at").agg(F.sum("change").alias("change")))
+    order = Window.partitionBy(*keys).orderBy("at")
+    spans = changes.select(
+        *keys, "at",
+        F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.lead("at").over(order).alias("next_at"))
+    low = F.col("at") if first_batch is None else F.greatest(F.col("at"), first_batch)
+    high = F.least(F.col("next_at") - 1, last_batch)
+    spans = spans.where((F.col("total") > 0) & (low <= high))
+    return spans.select(*keys, F.col("total").cast("bigint").alias("count"),
+                        F.explode(F.sequence(low, high)).alias("batch_id"))
+
+
 def windowed_trend(per_batch_minutes: DataFrame, width: int, last_batch: Column,
                    first_batch: Column | None = None) -> DataFrame:
     """Per window end and ad, the sorted per-minute counts of the window."""
-    spread = spread_over_windows(per_batch_minutes, width, last_batch, ["adid", "hm"],
-                                 first_batch, cluster_by=["adid"])
-    return series_of(spread, ["batch_id", "adid"])
+    sums = windowed_sums(per_batch_minutes, width, last_batch, ["adid", "hm"], first_batch)
+    return series_of(sums.repartition("batch_id", "adid"), ["batch_id", "adid"])
