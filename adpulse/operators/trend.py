@@ -29,11 +29,6 @@ def ad_minute_series(minute_counts: DataFrame) -> DataFrame:
     return series_of(minute_counts, ["adid"])
 
 
-def batch_minute_counts(clicks: DataFrame) -> DataFrame:
-    """Clicks per (batch_id, adid, hm)."""
-    return clicks.groupBy("batch_id", "adid", "hm").agg(F.count(F.lit(1)).alias("count"))
-
-
 def spread_over_windows(per_batch: DataFrame, width: int, last_batch: Column,
                         keys: list[str], first_batch: Column | None = None,
                         cluster_by: list[str] | None = None) -> DataFrame:
