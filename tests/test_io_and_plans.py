@@ -278,3 +278,20 @@ def test_click_scan_pushes_the_topic_filter_and_prunes_columns(spark, small_tabl
         .executedPlan().toString()
     assert "EqualTo(topic,ads_log)" in plan
     assert "key:binary" not in plan and "timestampType" not in plan
+
+
+def test_json_files_read_with_inferred_and_given_schemas(spark, tmp_path):
+    from adpulse.sources.files import read_json_objects
+
+    # Made-up people file: a quoted age, a truncated object and an empty line.
+    path = tmp_path / "people.json"
+    path.write_text('{"name":"Ann","age":30}\n{"name":"Bo","age":"31"}\n{"name":"Cy"\n\n'
+                    '{"age":32,"city":"X","name":"Di"}\n', encoding="utf-8")
+    inferred = read_json_objects(spark, str(path))
+    assert inferred.columns == ["age", "city", "name"]
+    assert inferred.count() == 3
+    assert sorted(map(tuple, inferred.collect()), key=str) == sorted(
+        [("30", None, "Ann"), ("31", None, "Bo"), ("32", "X", "Di")], key=str)
+    given = read_json_objects(spark, str(path), "age bigint, name string")
+    assert sorted(map(tuple, given.collect()), key=str) == sorted(
+        [(30, "Ann"), (None, "Bo"), (32, "Di")], key=str)
