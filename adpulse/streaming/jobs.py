@@ -248,3 +248,31 @@ def line_feed_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     job = WordCountStreamJob(spark, state, text_lines(arrival="received_at"))
     job.run_available(_line_feed(spark, tables), f"{state}/checkpoint")
     return job.counts()
+
+
+OFFSET_RANGE_SCHEMA = ("batch_id bigint, topic string, partition int, from_offset bigint, "
+                       "until_offset bigint")
+
+
+def live_offset_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Per arrival batch, topic and partition, the offset range a stream consumed.
+
+    Each micro-batch records its ranges in its own epoch partition; an arrival
+    batch split over two micro-batches is merged when read.
+    """
+    from adpulse.operators.offsets import offset_ranges
+
+    state = run_folder(spark, "offset-ranges")
+    ranges = EpochTable(spark, f"{state}/tables", "ranges", OFFSET_RANGE_SCHEMA)
+    ranges.create()
+
+    def record(frame: DataFrame, epoch: int) -> None:
+        batches = frame.withColumn("batch_id", arrival_batch(F.col("timestamp")))
+        ranges.write(offset_ranges(batches), epoch)
+
+    (landing_stream(spark, tables, "topic_messages.parquet").writeStream
+     .foreachBatch(record).option("checkpointLocation", f"{state}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return (ranges.read().groupBy("batch_id", "topic", "partition")
+            .agg(F.min("from_offset").alias("from_offset"),
+                 F.max("until_offset").alias("until_offset")))
