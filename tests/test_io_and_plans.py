@@ -295,3 +295,24 @@ def test_json_files_read_with_inferred_and_given_schemas(spark, tmp_path):
     given = read_json_objects(spark, str(path), "age bigint, name string")
     assert sorted(map(tuple, given.collect()), key=str) == sorted(
         [(30, "Ann"), (None, "Bo"), (32, "Di")], key=str)
+
+
+def test_all_topic_word_counts_like_python(spark, small_tables):
+    want: collections.Counter = collections.Counter()
+    seen = set()
+    for row in landing_rows(small_tables):
+        key = (row["topic"], row["partition"], row["offset"])
+        if key in seen or row["value"] is None:
+            continue
+        seen.add(key)
+        line = row["value"].decode("utf-8", "replace")
+        tokens = [""] if line == "" else line.split(" ")
+        while line != "" and tokens and tokens[-1] == "":
+            tokens.pop()
+        batch = int(row["timestamp"].timestamp() * 1_000_000) // 3_000_000
+        for token in tokens:
+            want[(batch, token)] += 1
+    got = {(r.batch_id, r.word): r["count"]
+           for r in text_reports.topic_batch_word_counts(
+               spark, small_tables, ("ads_log", "chatter")).collect()}
+    assert got == dict(want)
