@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adpulse.llm import fuzzy_fingerprint, personal_data, secret_scan
+from adpulse.llm import (fuzzy_fingerprint, passage_quality, personal_data, secret_scan, sequence_packing,
+                         sorted_list_search, source_mix)
 from adpulse.plans.tables import table
 
+#: Documents that score less are predicted to be bad.
+LEAST_QUALITY = 0.3
+
 
 def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """How well fingerprints recognise a document of which a third was replaced."""
@@ -21,3 +26,29 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(table(spark, tables, "documents")).drop("places")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 most similar vectors of every twentieth embedding."""
+    return sorted_list_search.nearest(table(spark, tables, "embeddings"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The chance that a reader would call a document good."""
+    documents = table(spark, tables, "documents")
+    model = passage_quality.learn(documents, table(spark, tables, "labels"))
+    return passage_quality.score(documents, model).select(
+        "doc_id", passage_quality.held_out("doc_id").alias("held_out"), "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def source_mix_shares(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document the weighted mix of sources takes."""
+    shares = source_mix.allocate(table(spark, tables, "documents"))
+    return shares.select("document.doc_id", "size", "source_size", "target",
+                         (F.col("copies") * F.col("size") + F.col("last_words")).alias("taken"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document's tokens go in sequences of 1,024."""
+    return sequence_packing.pack(table(spark, tables, "documents"))
