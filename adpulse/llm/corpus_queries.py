@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import (fuzzy_fingerprint, passage_quality, personal_data, secret_scan, sequence_packing,
-                         sorted_list_search, source_mix)
+                         shingle_join, sorted_list_search, source_mix)
 from adpulse.plans.tables import table
 
 #: Documents that score less are predicted to be bad.
@@ -52,3 +52,8 @@ def source_mix_shares(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document's tokens go in sequences of 1,024."""
     return sequence_packing.pack(table(spark, tables, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents with nearly the same text."""
+    return shingle_join.near_duplicates(table(spark, tables, "documents"))
