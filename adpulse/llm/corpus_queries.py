@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (fuzzy_fingerprint, passage_quality, personal_data, secret_scan, sequence_packing,
-                         shingle_join, sorted_list_search, source_mix)
+from adpulse.llm import (fuzzy_fingerprint, passage_quality, personal_data, repeated_passages, secret_scan,
+                         sequence_packing, shingle_join, sorted_list_search, source_mix)
 from adpulse.plans.tables import table
 
 #: Documents that score less are predicted to be bad.
@@ -57,3 +57,8 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
     return shingle_join.near_duplicates(table(spark, tables, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    return repeated_passages.remove_repeats(table(spark, tables, "documents")).drop("kept")
