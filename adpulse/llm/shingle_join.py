@@ -38,9 +38,6 @@ RARE_SETS = 20
 #: Frequent shingles that a pair must share in its extended prefixes.
 COMBINATION = 2
 
-#: Texts are hashed this many bytes at a time.
-BYTES_AT_ONCE = 2_000_000
-
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 LOWER = bytes(code + 32 if 65 <= code <= 90 else code for code in range(256))
@@ -160,6 +157,18 @@ def ranked_shingles(sets: DataFrame) -> DataFrame:
             .filter(F.col("place") <= may_differ(F.col("size")) + COMBINATION))
 
 
+def may_link(combination: int) -> Column:
+    """Whether a shingle can be among the first ``combination`` that two linked sets share.
+
+    Before it, each set then has at most as many other shingles as the sizes of the two
+    allow, which is fewer than its whole prefix has.
+    """
+    sizes = F.col("size"), F.col("size_b")
+    ahead = F.greatest(F.col("place") - sizes[0], F.col("place_b") - sizes[1])
+    return ((100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes))
+            & (ahead <= combination - least_overlap(*sizes)))
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) that link."""
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
@@ -172,11 +181,10 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all sets that are connected by links."""
     index = stored(ranked_shingles(sets), "shingle-index")
     in_prefix = F.col("place") <= may_differ(F.col("size")) + 1
-    sides = [F.col(c).alias(f"{c}_b") for c in ("node", "size", "common")]
+    sides = [F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "common")]
 
-    rare = index.filter(in_prefix & (F.col("sets") <= RARE_SETS)).select("shingle", "node", "size", "common")
-    met = rare.join(rare.select("shingle", *sides), "shingle").filter(
-        (F.col("node") < F.col("node_b")) & (F.least("size", "size_b") >= PERCENT / 100 * F.greatest("size", "size_b")))
+    rare = index.filter(in_prefix & (F.col("sets") <= RARE_SETS))
+    met = rare.join(rare.select("shingle", *sides), "shingle").filter((F.col("node") < F.col("node_b")) & may_link(1))
     links = stored(verified(met.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct(), sets),
                    "rare-links")
 
@@ -188,14 +196,14 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     near = stored(frequent.join(centres, "shingle"), "frequent-index")
     to_centre = stored(verified(near.filter("node != centre").select(
         F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), sets), "centre-links")
-    # Sets that share frequent shingles only overlap by `common` at most, which bounds the partner's size.
+    # Sets that share frequent shingles only overlap by `common` of either at most, which bounds the partner's size.
     most_size = F.floor(F.col("common") * (100 + PERCENT) / PERCENT) - F.col("size")
     left = (near.filter((F.col("node") != F.col("centre")) & (most_size >= F.col("least_size")))
             .join(to_centre.select(F.col("a").alias("node"), F.col("b").alias("centre")), ["node", "centre"], "left_anti")
-            .select("shingle", "node", "size", most_size.alias("most_size")))
+            .select("shingle", "node", "size", "place", "common"))
     rest = (left.join(frequent.select("shingle", *sides), "shingle")
-            .filter((F.col("node") != F.col("node_b")) & (F.col("size_b") <= F.col("most_size"))
-                    & (F.least("size", "size_b") >= PERCENT / 100 * F.greatest("size", "size_b")))
+            .filter((F.col("node") != F.col("node_b")) & may_link(COMBINATION)
+                    & (F.least("common", "common_b") >= least_overlap(F.col("size"), F.col("size_b"))))
             .groupBy(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
             .agg(F.count_distinct("shingle").alias("met")))
     combined = rest.filter(F.col("met") >= COMBINATION).select("a", "b")
