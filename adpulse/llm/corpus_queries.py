@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import (fuzzy_fingerprint, passage_quality, personal_data, repeated_passages, secret_scan,
-                         sequence_packing, shingle_join, sorted_list_search, source_mix)
+                         sequence_packing, shingle_join, sorted_list_search, source_mix, subword_model)
 from adpulse.plans.tables import table
 
 #: Documents that score less are predicted to be bad.
@@ -62,3 +62,8 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere too."""
     return repeated_passages.remove_repeats(table(spark, tables, "documents")).drop("kept")
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable every document's text is, by a subword model and by word counts."""
+    return subword_model.score(table(spark, tables, "documents"))

@@ -108,15 +108,18 @@ class PassageModel:
 
 
 def train(bags: list[np.ndarray], labels: np.ndarray, width: int = 24, gates: int = 12, epochs: int = 12,
-          batch: int = 64, rate: float = 0.004, seed: int = 7) -> PassageModel:
-    """Fit the model to bags of encoded passages with Adam; the same input gives the same model."""
+          least_steps: int = 400, batch: int = 64, rate: float = 0.004, seed: int = 7) -> PassageModel:
+    """Fit the model to bags of encoded passages with Adam; the same input gives the same model.
+
+    Few bags are gone through more often, for ``least_steps`` steps in all.
+    """
     random = np.random.default_rng(seed)
     shapes = {"w": (FEATURES, width), "b": (width,), "v": (width, gates), "u": (width, gates), "a": (gates,),
               "c": (width,), "d": ()}
     weights = {k: (random.normal(0, 1 / np.sqrt(s[0]), s) if len(s) > 1 or k in "ac" else np.zeros(s)).astype(np.float32)
                for k, s in shapes.items()}
     model, mean, square, step = PassageModel(weights), {k: 0.0 for k in weights}, {k: 0.0 for k in weights}, 0
-    for _ in range(epochs if len(bags) else 0):
+    for _ in range(max(epochs, -(-least_steps * batch // len(bags))) if bags else 0):
         order = random.permutation(len(bags))
         for low in range(0, len(order), batch):
             chosen = order[low:low + batch]

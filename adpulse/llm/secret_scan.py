@@ -98,7 +98,8 @@ def mask_secrets(documents: DataFrame, vocabulary: str | None = None,
                  text_column: str = "text", mask: str = "[secret]") -> DataFrame:
     """The documents with every found secret replaced by ``mask``; all else is kept.
 
-    Overlapping spans become one mask.  A null text stays null.
+    Overlapping spans become one mask.  A null text stays null.  ``n_chars``, where
+    there is one, follows a changed text.
     """
     @F.pandas_udf("string")
     def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -115,4 +116,9 @@ def mask_secrets(documents: DataFrame, vocabulary: str | None = None,
             at = max(at, end)
         return "".join([*parts, text[at:]]) if spans else text
 
-    return documents.withColumn(text_column, masked(text_column))
+    after = masked(text_column)
+    if "n_chars" not in documents.columns:
+        return documents.withColumn(text_column, after)
+    length = F.when(F.col(text_column).eqNullSafe(after), F.col("n_chars")).otherwise(F.length(after))
+    return documents.withColumns(
+        {text_column: after, "n_chars": length.cast(documents.schema["n_chars"].dataType)})

@@ -80,7 +80,7 @@ def test_gradients_match_differences():
     draw = np.random.default_rng(2)
     bags = [np.abs(draw.normal(0, 0.1, (n, passage_quality.FEATURES))).astype(np.float32) for n in (1, 4, 2)]
     labels, rows, starts = np.array([1.0, 0.0, 1.0]), np.concatenate(bags), np.array([0, 1, 5])
-    model = passage_quality.train(bags, labels.astype(np.float32), epochs=2)
+    model = passage_quality.train(bags, labels.astype(np.float32), epochs=2, least_steps=2)
     model.weights = {k: np.asarray(v, np.float64) for k, v in model.weights.items()}
 
     def loss():
