@@ -9,8 +9,10 @@ distances.  A phrase is all that the strings of one trigger cover.
 1. Phrases are grouped by what follows their trigger, which all strings of the trigger
    share.  A phrase that is alone there has no repeated string; phrases that are all
    the same repeat whole.
-2. Only where different phrases meet are their strings compared one by one, once for
-   each distinct phrase, however often it occurs.
+2. Where different phrases meet, they are compared in parts, once for each distinct
+   phrase, however often it occurs: a part is the strings that start at nearly the same
+   distance from the trigger.  Parts have few strings, so what they share tells more.
+3. Only where different parts meet are their strings compared one by one.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.storage import broadcast_if_small, stored
+from adpulse.llm.storage import SMALL_ROWS, broadcast_if_small, stored
 
 LENGTH = 400
 TRIGGER = 16
@@ -31,7 +33,9 @@ TRIGGER = 16
 REACH = 144
 #: All strings of a trigger hold this many bytes from it on.
 FOLLOWING = LENGTH - REACH
-BYTES_AT_ONCE = 2_000_000
+#: Strings of one part start within so many bytes.
+PART = 18
+BYTES_AT_ONCE = 500_000
 
 #: Odd factors of three independent polynomial hashes modulo 2**64: following text, phrases, strings.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
@@ -96,13 +100,17 @@ def _portions(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, first and last start, following-text hash and phrase hash of every phrase."""
+    """Text number, first and last start, trigger, end, times, following and phrase hash of every phrase.
+
+    In periodic text one phrase follows itself many times.  Such a run is one row, with
+    the starts of its first phrase and the end of its last.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts], np.int64)
     offsets = np.cumsum(lengths) - lengths
     starts = np.maximum(lengths - LENGTH + 1, 0)
     if not starts.sum():
-        return (np.empty(0, np.int64),) * 5
+        return (np.empty(0, np.int64),) * 8
     owner = np.repeat(np.arange(len(texts)), starts)
     places = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts) + offsets[owner]
     triggers = nearest_triggers(data)[places]
@@ -112,66 +120,93 @@ def phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     following = RangeHash(data, FACTORS[0])(trigger, trigger + FOLLOWING)
     shape = (trigger - low).astype(np.uint64) * np.uint64(1024) + (high - low).astype(np.uint64)
     phrase = _mixed(RangeHash(data, FACTORS[1])(low, high + LENGTH) + shape)
-    return text, low - offsets[text], high - offsets[text], following.view(np.int64), phrase.view(np.int64)
+    runs = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (following[1:] != following[:-1])
+                                          | (phrase[1:] != phrase[:-1])]))
+    times = np.diff(runs, append=len(text))
+    end, shift = high[runs + times - 1] + LENGTH, offsets[text[runs]]
+    return (text[runs], low[runs] - shift, high[runs] - shift, trigger[runs] - shift, end - shift, times,
+            following[runs].view(np.int64), phrase[runs].view(np.int64))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in _portions([text.encode() for text in batch.column(1).to_pylist()]):
-            text, low, high, following, phrase = phrases(texts)
+            text, *places, following, phrase = phrases(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(first + text)), pa.array(low.astype(np.int32)),
-                 pa.array(high.astype(np.int32)), pa.array(following), pa.array(phrase)],
-                names=["doc_id", "low", "high", "following", "phrase"])
+                [batch.column(0).take(pa.array(first + text)), *(pa.array(p.astype(np.int32)) for p in places),
+                 pa.array(following), pa.array(phrase)],
+                names=["doc_id", "low", "high", "trigger", "end", "times", "following", "phrase"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of all strings of the listed phrases of each text."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of the listed phrases of each text, with the hashes of all their strings.
+
+    ``core`` is what all strings at these distances from a trigger have, ``whole`` what
+    the strings of this part cover; ``place`` counts the phrase's strings before it.
+    """
     for batch in batches:
         for _, text, listed in zip(*(column.to_pylist() for column in batch.columns)):
-            ranges = RangeHash(np.frombuffer(text.encode(), np.uint8), FACTORS[2])
-            found = []
-            for phrase in listed:
-                starts = np.arange(phrase["low"], phrase["high"] + 1)
-                found.append(ranges(starts, starts + LENGTH).view(np.int64))
+            data = np.frombuffer(text.encode(), np.uint8)
+            low, high, trigger, following, phrase = (np.array([p[k] for p in listed], np.int64) for k in (
+                "low", "high", "trigger", "following", "phrase"))
+            owner = np.repeat(np.arange(len(listed)), high - low + 1)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1)
+            starts = low[owner] + place
+            part = (trigger[owner] - starts) // PART
+            first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
+            last, of, nearest = np.append(first[1:], len(owner)) - 1, owner[first], part[first] * PART
+            ranges = RangeHash(data, FACTORS[2])
+            core = ranges(trigger[of] - nearest, trigger[of] - nearest - PART + 1 + LENGTH)
+            shape = ((trigger[of] - starts[first]) * 1024 + last - first).astype(np.uint64)
+            whole = _mixed(ranges(starts[first], starts[last] + LENGTH) + shape)
+            strings = pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()),
+                                               pa.array(ranges(starts, starts + LENGTH).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p["following"] for p in listed], pa.int64()), pa.array([p["phrase"] for p in listed], pa.int64()),
-                 pa.array(found, pa.list_(pa.int64()))], names=["following", "phrase", "strings"])
+                [pa.array(following[of]), pa.array(phrase[of]), pa.array(place[first].astype(np.int32)),
+                 pa.array((last - first + 1).astype(np.int32)), pa.array(core.view(np.int64)),
+                 pa.array(whole.view(np.int64)), strings],
+                names=["following", "phrase", "place", "size", "core", "whole", "strings"])
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """``doc_id, start, end``: bytes of repeated strings, in ranges that may overlap."""
     parsed = stored(documents.select("doc_id", "text").mapInArrow(
-        _parse, "doc_id long, low int, high int, following long, phrase long"), "phrases")
-    groups = parsed.groupBy("following").agg(F.count("*").alias("members"), F.min("phrase").alias("one"),
+        _parse, "doc_id long, low int, high int, trigger int, end int, times int, following long, phrase long"), "phrases")
+    groups = parsed.groupBy("following").agg(F.sum("times").alias("members"), F.min("phrase").alias("one"),
                                              F.max("phrase").alias("other")).filter("members > 1")
-    met = stored(parsed.join(groups.select("following", (F.col("one") == F.col("other")).alias("same")), "following"),
-                 "met-phrases")
-    whole = met.filter("same").select("doc_id", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
+    groups = stored(groups.select("following", (F.col("one") == F.col("other")).alias("same")), "met-triggers")
+    met = stored(parsed.join(broadcast_if_small(groups, 2 * SMALL_ROWS), "following"), "met-phrases")
+    whole = met.filter("same").select("doc_id", F.col("low").alias("start"), "end")
 
     mixed = met.filter("not same")
     distinct = stored(mixed.groupBy("following", "phrase").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "low", "high")).alias("at")), "distinct-phrases")
+        F.sum("times").alias("times"), F.min(F.struct("doc_id", "low", "high", "trigger")).alias("at")), "distinct-phrases")
     listed = stored(distinct.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(
-        F.struct("at.low", "at.high", "following", "phrase")).alias("listed")), "phrase-lists")
+        F.struct("at.low", "at.high", "at.trigger", "following", "phrase")).alias("listed")), "phrase-lists")
     texts = documents.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_semi")
-    strings = (texts.join(listed, "doc_id").select("doc_id", "text", "listed")
-               .mapInArrow(_strings, "following long, phrase long, strings array<long>")
-               .select("following", "phrase", F.posexplode("strings").alias("place", "string")))
+    parts = stored(texts.join(listed, "doc_id").select("doc_id", "text", "listed").mapInArrow(
+        _parts, "following long, phrase long, place int, size int, core long, whole long, strings array<long>"),
+        "phrase-parts")
+    key = ["following", "core"]
+    cores = parts.groupBy(key).agg(F.count("*").alias("members"), F.min("whole").alias("one"),
+                                   F.max("whole").alias("other")).filter("members > 1")
+    met_parts = stored(parts.join(cores.select(*key, (F.col("one") == F.col("other")).alias("same")), key), "met-parts")
     # A phrase never holds a string twice, so a string of two phrases is repeated.
-    strings = stored(strings, "phrase-strings")
+    strings = met_parts.filter("not same").select("following", "phrase", "place", F.posexplode("strings").alias("at", "string"))
     shared = strings.groupBy("following", "string").agg(
         F.min("phrase").alias("one"), F.max("phrase").alias("other")).filter("one != other")
-    places = strings.join(shared.select("following", "string"), ["following", "string"], "left_semi").groupBy(
-        "following", "phrase").agg(F.collect_list("place").alias("places"))
+    single = strings.join(shared.select("following", "string"), ["following", "string"], "left_semi").select(
+        "following", "phrase", F.struct((F.col("place") + F.col("at")).alias("first"), F.lit(1).alias("size")).alias("some"))
+    places = (met_parts.filter("same").select("following", "phrase", F.struct(F.col("place").alias("first"), "size").alias("some"))
+              .unionByName(single).groupBy("following", "phrase").agg(F.collect_list("some").alias("places")))
     repeated = distinct.join(places, ["following", "phrase"], "left").select(
         "following", "phrase", F.when(F.col("times") == 1, F.coalesce("places", F.array())).alias("places"))
-    parts = mixed.join(repeated, ["following", "phrase"]).select("doc_id", F.explode(
-        F.when(F.col("places").isNull(), F.array(F.struct("low", "high")))
+    ranges = mixed.join(repeated, ["following", "phrase"]).select("doc_id", F.explode(
+        F.when(F.col("places").isNull(), F.array(F.struct(F.col("low").alias("start"), "end")))
         .otherwise(F.transform("places", lambda p: F.struct(
-            (F.col("low") + p).alias("low"), (F.col("low") + p).alias("high"))))).alias("part"))
-    return whole.unionByName(parts.select("doc_id", F.col("part.low").alias("start"),
-                                          (F.col("part.high") + LENGTH).alias("end")))
+            (F.col("low") + p["first"]).alias("start"),
+            (F.col("low") + p["first"] + p["size"] - 1 + LENGTH).alias("end"))))).alias("range"))
+    return whole.unionByName(ranges.select("doc_id", "range.start", "range.end"))
 
 
 def _merged(ranges: list[dict]) -> list[tuple[int, int]]:
