@@ -34,7 +34,8 @@ IDS = END + 1
 TRAINING_DOCUMENTS = 2000
 #: At most this many words can each make up more than 1 / FREQUENT_WORDS of the corpus.
 FREQUENT_WORDS = 500_000
-TOKENS_AT_ONCE = 100_000
+#: Few enough for their keys and values to stay in a processor's cache.
+TOKENS_AT_ONCE = 8_000
 FOLDS = 7
 
 #: Row t: which of the tokens before and in the block the t-th token of the block may see.
@@ -84,8 +85,19 @@ class AttentionModel:
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log10 probability of each target; 0 where there is none."""
-        flat = targets.ravel()
-        found = self.forward(inputs)[-1][np.arange(flat.size), self.class_of[flat]] + self.share[flat]
+        p, flat, own = self.weights, targets.ravel(), inputs[:, BLOCK:]
+        # As in forward(), but normalised after the sums, which are smaller.
+        attention = p["query"].take(own, axis=0) @ (p["key"].take(inputs, axis=0) + p["place"]).transpose(0, 2, 1)
+        attention += MASK
+        np.exp(np.minimum(attention, 60, out=attention), out=attention)
+        state = attention @ p["value"].take(inputs, axis=0)
+        state /= attention @ np.ones((2 * BLOCK, 1), np.float32)
+        state += p["residual"].take(own, axis=0)
+        logits = state.reshape(-1, WIDTH) @ p["out"]
+        logits += p["bias"]
+        chosen = logits[np.arange(flat.size), self.class_of[flat]]
+        np.exp(np.minimum(logits, 60, out=logits), out=logits)
+        found = np.minimum(chosen, 60) - np.log(logits @ np.ones(CLASSES, np.float32)) + self.share[flat]
         return np.where(flat < 0, 0, found).reshape(targets.shape) / math.log(10)
 
     def step(self, inputs: np.ndarray, targets: np.ndarray, squares: dict[str, np.ndarray], rate: float) -> None:
