@@ -12,14 +12,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE_BYTES = 512
 #: Texts are encoded a bounded number of passages at a time.
-PASSAGES_AT_ONCE = 4096
+PASSAGES_AT_ONCE = 1024
 
 #: Training uses this many labelled documents, drawn by hash, and this many passages of each,
 #: spread over its whole text.  Scoring has no such bounds.
@@ -175,14 +174,14 @@ def learn(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
 
 def score(documents: DataFrame, model: PassageModel, text_column: str = "text", name: str = "score") -> DataFrame:
     """The documents with the chance of label 1, from the whole text alone; null counts as empty."""
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([s for part in portions(texts) for s in model.scores(*part)], dtype="float64")
+            yield pa.array(np.concatenate([model.scores(*part) for part in portions(texts)] or [np.empty(0)]))
 
-    def portions(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def portions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         bags, starts, size = [], [], 0
         for text in texts:
-            bags.append(encode_passages(text.encode()))
+            bags.append(encode_passages(text.as_py().encode()))
             starts.append(size)
             size += len(bags[-1])
             if size >= PASSAGES_AT_ONCE:
@@ -191,4 +190,4 @@ def score(documents: DataFrame, model: PassageModel, text_column: str = "text",
         if bags:
             yield np.concatenate(bags), np.array(starts)
 
-    return documents.withColumn(name, F.pandas_udf(run, "double")(F.coalesce(text_column, F.lit(""))))
+    return documents.withColumn(name, F.arrow_udf(run, "double")(F.coalesce(text_column, F.lit(""))))

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,11 +102,12 @@ def mask_secrets(documents: DataFrame, vocabulary: str | None = None,
     Overlapping spans become one mask.  A null text stays null.  ``n_chars``, where
     there is one, follows a changed text.
     """
-    @F.pandas_udf("string")
-    def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = byte_bpe_in(vocabulary)
         for texts in batches:
-            yield texts.map(lambda text: None if text is None else without(text, encoding))
+            yield pa.array((None if text is None else without(text, encoding)
+                            for text in map(pa.StringScalar.as_py, texts)), pa.string())
 
     def without(text: str, encoding) -> str:
         spans = known_forms(text) + random_runs(text, encoding, MAX_CHARS_PER_TOKEN)
