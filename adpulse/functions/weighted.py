@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A category table is configuration: at most this many rows are shipped to
-# every task.
-MAX_CATEGORIES = 100_000
+# The draws are split into this many spans, on which rows and categories are joined.
+SPANS = 1024
 
 
 def weighted_assign(rows: DataFrame, key: str, categories: DataFrame, category: str,
@@ -17,22 +16,22 @@ def weighted_assign(rows: DataFrame, key: str, categories: DataFrame, category:
     The draw is a 64-bit hash of ``(seed, key)`` reduced modulo the total
     weight, so the same seed gives the same assignment on every run and on any
     cluster.  Each category owns the half-open range of draws
-    ``[cumulative weight before it, cumulative weight including it)``.  The
-    range table is checked to be small, broadcast, and matched by a range
-    predicate in each task; the rows are never shuffled.
+    ``[cumulative weight before it, cumulative weight including it)``.  Rows meet
+    only the categories whose range touches their span of draws, in an equi-join.
     """
     weighted = categories.where(F.col(weight) > 0).select(
         category, F.col(weight).cast("bigint").alias("w"))
-    if weighted.limit(MAX_CATEGORIES + 1).count() > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories to assign")
     upto = Window.orderBy(category).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranges = weighted.select(
         category, (F.sum("w").over(upto) - F.col("w")).alias("lo"),
         F.sum("w").over(upto).alias("hi"))
     total = weighted.select(F.sum("w")).scalar()
+    span = F.greatest(F.lit(1), F.ceil(total / F.lit(SPANS))).cast("bigint")
     drawn = rows.select(key).withColumn(
-        "draw", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), total))
-    matched = drawn.join(
-        F.broadcast(ranges),
-        (F.col("draw") >= F.col("lo")) & (F.col("draw") < F.col("hi")), "inner")
+        "draw", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), total)).withColumn(
+        "span", F.floor(F.col("draw") / span))
+    spans = ranges.withColumn("span", F.explode(F.sequence(
+        F.floor(F.col("lo") / span), F.floor((F.col("hi") - 1) / span))))
+    matched = drawn.join(spans, "span").where(
+        (F.col("draw") >= F.col("lo")) & (F.col("draw") < F.col("hi")))
     return matched.select(key, category)

@@ -29,18 +29,19 @@ LINE_SCHEMA = "value string, received_at timestamp"
 
 
 def _seq_bounds(path: str) -> tuple[int, int] | None:
-    """Smallest and largest ``seq`` from Parquet row-group statistics."""
+    """Smallest and largest ``seq``: from row-group statistics, or else from the column itself."""
+    import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
-    lo = hi = None
+    bounds = []
     for fragment in ds.dataset(path, format="parquet").get_fragments():
-        for group in fragment.row_groups:
-            stats = group.statistics.get("seq")
+        for group in fragment.split_by_row_group():
+            stats = group.row_groups[0].statistics.get("seq")
             if not stats:
-                continue
-            lo = stats["min"] if lo is None else min(lo, stats["min"])
-            hi = stats["max"] if hi is None else max(hi, stats["max"])
-    return None if lo is None else (int(lo), int(hi))
+                stats = pc.min_max(group.to_table(columns=["seq"]).column("seq")).as_py()
+            if stats["min"] is not None:
+                bounds += [int(stats["min"]), int(stats["max"])]
+    return (min(bounds), max(bounds)) if bounds else None
 
 
 class LineRange(InputPartition):
