@@ -53,7 +53,7 @@ def blocks(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     flat = targets.ravel()
     for first, ids in zip(firsts, texts):
         at = first * BLOCK
-        flat[at:at + len(ids)] = ids
+        flat[at:at + len(ids)] = np.fromiter(ids, np.int64, len(ids))
         flat[at + len(ids)] = END
     own = np.roll(np.where(flat < 0, END, flat), 1).reshape(-1, BLOCK)
     own[firsts, 0] = END
