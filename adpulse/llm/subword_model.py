@@ -33,7 +33,7 @@ IDS = END + 1
 
 TRAINING_DOCUMENTS = 2000
 #: At most this many words can each make up more than 1 / FREQUENT_WORDS of the corpus.
-FREQUENT_WORDS = 500_000
+FREQUENT_WORDS = 2_000_000
 #: Few enough for their keys and values to stay in a processor's cache.
 TOKENS_AT_ONCE = 8_000
 FOLDS = 7
