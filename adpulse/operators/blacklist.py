@@ -53,7 +53,14 @@ def key_batch_counts(clicks: DataFrame) -> DataFrame:
 
 def bans_from_batch_counts(per_batch: DataFrame, stored_totals: DataFrame | None = None,
                            threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Ban batches from clicks already counted per (dt, userid, adid, batch_id).
+    """Ban batches from clicks already counted per (dt, userid, adid, batch_id)."""
+    crossing = threshold_crossings(per_batch, stored_totals, threshold)
+    return crossing.groupBy("userid").agg(F.min("batch_id").alias("banned_batch"))
+
+
+def threshold_crossings(per_batch: DataFrame, stored_totals: DataFrame | None = None,
+                        threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Batches after which a clicked key's ``total`` is at or above ``threshold``.
 
     Counting first means the window partition of even the hottest (day, user,
     ad) holds at most one row per batch of that day.
@@ -69,8 +76,8 @@ def bans_from_batch_counts(per_batch: DataFrame, stored_totals: DataFrame | None
             .orderBy(F.col("batch_id").asc_nulls_first())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = counts.withColumn("total", F.sum("n").over(upto))
-    crossing = running.where(F.col("batch_id").isNotNull() & (F.col("total") >= threshold))
-    return crossing.groupBy("userid").agg(F.min("batch_id").alias("banned_batch"))
+    return (running.where(F.col("batch_id").isNotNull() & (F.col("total") >= threshold))
+            .select(*USER_AD_KEY, "batch_id", "total"))
 
 
 def keep_before_ban(clicks: DataFrame, bans: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 40
 
+# Window ends shuffled together: ten minutes of 3-second batches.
+BLOCK_BATCHES = 200
+
 
 def series_of(counts: DataFrame, group_cols: list[str]) -> DataFrame:
     """Gather (hm, count) pairs per group into a list sorted by ``hm`` as text.
@@ -55,16 +58,15 @@ def spread_over_windows(per_batch: DataFrame, width: int, last_batch: Column,
             .agg(F.sum("count").cast("bigint").alias("count")))
 
 
-def windowed_sums(per_batch: DataFrame, width: int, last_batch: Column, keys: list[str],
-                  first_batch: Column | None = None) -> DataFrame:
-    """Per window end n and ``keys``: the sum of ``count`` over batches n-width+1..n.
+def window_spans(per_batch: DataFrame, width: int, last_batch: Column, keys: list[str],
+                 first_batch: Column | None = None) -> DataFrame:
+    """Spans of window ends (``low`` to ``high``) with the same positive window sum (``count``).
 
     Built from change points: a count enters the window at its batch and leaves
-    ``width`` batches later.  A running sum over the change points of each key
-    gives the window sum between consecutive changes, and only those spans with
-    a positive sum are expanded to one row per window end.  The shuffles carry
-    twice the per-batch counts and the result rows, not ``width`` copies.  Ends
-    run up to ``last_batch`` and from ``first_batch`` when given.
+    ``width`` batches later, so a running sum over the change points of each key
+    gives the window sum between consecutive changes.  The shuffle carries twice the
+    per-batch counts, not ``width`` copies.  Ends run up to ``last_batch`` and from
+    ``first_batch`` when given.
     """
     if width < 1:
         raise ValueError("window width must be at least 1")
@@ -76,17 +78,28 @@ def windowed_sums(per_batch: DataFrame, width: int, last_batch: Column, keys: li
     order = Window.partitionBy(*keys).orderBy("at")
     spans = changes.select(
         *keys, "at",
-        F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
         F.lead("at").over(order).alias("next_at"))
     low = F.col("at") if first_batch is None else F.greatest(F.col("at"), first_batch)
-    high = F.least(F.col("next_at") - 1, last_batch)
-    spans = spans.where((F.col("total") > 0) & (low <= high))
-    return spans.select(*keys, F.col("total").cast("bigint").alias("count"),
-                        F.explode(F.sequence(low, high)).alias("batch_id"))
+    return (spans.select(*keys, "count", low.alias("low"),
+                         F.least(F.col("next_at") - 1, last_batch).alias("high"))
+            .where((F.col("count") > 0) & (F.col("low") <= F.col("high"))))
 
 
 def windowed_trend(per_batch_minutes: DataFrame, width: int, last_batch: Column,
                    first_batch: Column | None = None) -> DataFrame:
-    """Per window end and ad, the sorted per-minute counts of the window."""
-    sums = windowed_sums(per_batch_minutes, width, last_batch, ["adid", "hm"], first_batch)
-    return series_of(sums.repartition("batch_id", "adid"), ["batch_id", "adid"])
+    """Per window end and ad, the sorted per-minute counts of the window.
+
+    Spans are cut into blocks of batches and shuffled by ad and block; only then do
+    they become one row per batch, which is grouped where it is.
+    """
+    spans = window_spans(per_batch_minutes, width, last_batch, ["adid", "hm"], first_batch)
+    start = F.col("block") * BLOCK_BATCHES
+    cut = (spans.withColumn("block", F.explode(F.sequence(
+               F.floor(F.col("low") / BLOCK_BATCHES), F.floor(F.col("high") / BLOCK_BATCHES))))
+           .select("adid", "block", "hm", "count", F.greatest("low", start).alias("low"),
+                   F.least("high", start + (BLOCK_BATCHES - 1)).alias("high"))
+           .repartition("adid", "block"))
+    per_end = cut.select("adid", "block", "hm", "count",
+                         F.explode(F.sequence("low", "high")).alias("batch_id"))
+    return series_of(per_end, ["adid", "block", "batch_id"]).select("batch_id", "adid", "series")

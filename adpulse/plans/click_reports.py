@@ -11,15 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.clicks import click_day, click_line, click_minute
+from adpulse.functions.clicks import (
+    click_day,
+    click_fields,
+    click_line,
+    click_minute,
+    is_click_line,
+)
+from adpulse.functions.text import utf8_text
 from adpulse.functions.weighted import weighted_assign
 from adpulse.operators import counts
 from adpulse.operators.blacklist import drop_blacklisted, threshold_offenders
 from adpulse.operators.counters import lookup_totals
+from adpulse.operators.joins import broadcast_if_bounded
 from adpulse.plans.tables import table
 from adpulse.sources.messages import (
+    CLICK_TOPIC,
     click_rejects,
-    label_clicks,
+    labelled_clicks,
+    of_topics,
     parse_clicks,
 )
 
@@ -55,9 +65,9 @@ labelled_clicks AS (
 )"""
 
 
-def clicks(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid clicks of the landing, labelled with batch_id, dt and hm."""
-    return label_clicks(parse_clicks(table(spark, tables, "topic_messages")))
+def clicks(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
+    """The listed fields and labels (batch_id, dt, hm) of every valid click of the landing."""
+    return labelled_clicks(table(spark, tables, "topic_messages"), columns)
 
 
 def parsed_clicks(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,13 +91,10 @@ def rejected_line_summary(spark: SparkSession, tables: str) -> DataFrame:
     A daily view of producer quality: how many messages could not be parsed,
     and why (empty, too few fields, bad timestamp).
     """
-    messages = table(spark, tables, "topic_messages")
-    rejects = click_rejects(messages)
-    arrived = messages.select("partition", "offset", F.date_format(
-        F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz")),
-        "yyyy-MM-dd").alias("arrival_dt")).where(F.col("topic") == "ads_log").distinct()
-    return (rejects.join(arrived, ["partition", "offset"])
-            .groupBy("arrival_dt", "reason").agg(F.count(F.lit(1)).alias("count")))
+    rejects = click_rejects(table(spark, tables, "topic_messages"), also=("timestamp",))
+    arrival_day = click_day(F.unix_millis(F.col("timestamp"))).alias("arrival_dt")
+    return (rejects.select(arrival_day, "reason").groupBy("arrival_dt", "reason")
+            .agg(F.count(F.lit(1)).alias("count")))
 
 
 def click_days(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
@@ -129,7 +136,7 @@ WHERE area IS NOT NULL AND city IS NOT NULL AND userid IS NOT NULL AND adid IS N
 
 def daily_user_ad_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Clicks per day, user and ad."""
-    return counts.daily_user_ad_counts(clicks(spark, tables))
+    return counts.daily_user_ad_counts(clicks(spark, tables, counts.USER_AD_KEY))
 
 
 DAILY_USER_AD_COUNTS_SQL = f"""WITH {LABELLED_CLICKS_SQL}
@@ -138,7 +145,7 @@ SELECT dt, userid, adid, count(*) AS count FROM labelled_clicks GROUP BY dt, use
 
 def daily_area_city_ad_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Clicks per day, area, city and ad."""
-    return counts.daily_area_city_ad_counts(clicks(spark, tables))
+    return counts.daily_area_city_ad_counts(clicks(spark, tables, counts.AREA_CITY_AD_KEY))
 
 
 DAILY_AREA_CITY_AD_COUNTS_SQL = f"""WITH {LABELLED_CLICKS_SQL}
@@ -148,7 +155,7 @@ GROUP BY dt, area, city, adid"""
 
 def ad_minute_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Clicks per ad and minute of the day."""
-    return counts.ad_minute_counts(clicks(spark, tables))
+    return counts.ad_minute_counts(clicks(spark, tables, counts.AD_MINUTE_KEY))
 
 
 AD_MINUTE_COUNTS_SQL = f"""WITH {LABELLED_CLICKS_SQL}
@@ -158,7 +165,7 @@ SELECT adid, hm, count(*) AS count FROM labelled_clicks GROUP BY adid, hm"""
 def ad_minute_series(spark: SparkSession, tables: str) -> DataFrame:
     """Each ad's per-minute click counts as one list sorted by minute."""
     from adpulse.operators.trend import ad_minute_series as gather
-    return gather(counts.ad_minute_counts(clicks(spark, tables)))
+    return gather(counts.ad_minute_counts(clicks(spark, tables, counts.AD_MINUTE_KEY)))
 
 
 AD_MINUTE_SERIES_SQL = f"""WITH {LABELLED_CLICKS_SQL},
@@ -169,7 +176,7 @@ FROM per_minute GROUP BY adid"""
 
 def late_click_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Clicks whose event day differs from their arrival day."""
-    return counts.late_click_counts(clicks(spark, tables))
+    return counts.late_click_counts(clicks(spark, tables, ["dt", "timestamp"]))
 
 
 LATE_CLICK_COUNTS_SQL = f"""WITH {LABELLED_CLICKS_SQL}
@@ -205,7 +212,7 @@ WHERE userid NOT IN (SELECT userid FROM black_list WHERE userid IS NOT NULL)"""
 
 def stored_totals_of_seen_keys(spark: SparkSession, tables: str) -> DataFrame:
     """The stored daily total of each (day, user, ad) seen in the clicks, 0 if absent."""
-    return lookup_totals(clicks(spark, tables), table(spark, tables, "user_ad_count"),
+    return lookup_totals(clicks(spark, tables, counts.USER_AD_KEY), table(spark, tables, "user_ad_count"),
                          counts.USER_AD_KEY)
 
 
@@ -221,3 +228,77 @@ def user_cities(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:
     users = parse_clicks(table(spark, tables, "topic_messages")).select("userid").distinct()
     cities = table(spark, tables, "city_info")
     return weighted_assign(users, "userid", cities, "city_id", "weight", seed)
+
+
+def repeated_sends(spark: SparkSession, tables: str) -> DataFrame:
+    """By how many clicks each ad's daily count is too high because a producer sent them again.
+
+    Equal payloads at several offsets of one partition are one click sent again.
+    Payloads are compared by digest, so long ones never reach a shuffle.
+    """
+    sent = (of_topics(table(spark, tables, "topic_messages"), CLICK_TOPIC)
+            .withColumn("line", utf8_text(F.col("value"))).where(is_click_line(F.col("line")))
+            .select("partition", "offset", F.sha2("value", 256).alias("digest"),
+                    *click_fields(F.col("line"))))
+    distinct = sent.select("partition", "offset", "digest", click_day(F.col("ts_ms")).alias("dt"),
+                           "adid").distinct()
+    times = distinct.groupBy("partition", "digest", "dt", "adid").agg(
+        F.count(F.lit(1)).alias("times"))
+    return (times.groupBy("dt", "adid")
+            .agg(F.sum("times").alias("clicks"), F.sum(F.col("times") - 1).alias("repeats"))
+            .where(F.col("repeats") > 0))
+
+
+REPEATED_SENDS_SQL = f"""WITH {LABELLED_CLICKS_SQL},
+payloads AS (SELECT DISTINCT "partition", "offset", value FROM click_messages)
+SELECT dt, adid, count(*) AS clicks, count(*) - count(DISTINCT ("partition", value)) AS repeats
+FROM labelled_clicks JOIN payloads USING ("partition", "offset")
+GROUP BY dt, adid
+HAVING repeats > 0"""
+
+
+def clicks_of_multiword_cities(spark: SparkSession, tables: str) -> DataFrame:
+    """Clicks whose city name holds spaces, with the user and ad that belong to them.
+
+    Fields are read by position, so such a name pushes its later words into the user
+    and ad fields.  Names meet clicks on their first word; the longest that fits wins.
+    """
+    names = (table(spark, tables, "city_info").select(F.col("city_name").alias("name"))
+             .where(F.col("name").contains(" ")).distinct()
+             .withColumn("first_word", F.substring_index("name", " ", 1)))
+    lines = (of_topics(table(spark, tables, "topic_messages"), CLICK_TOPIC)
+             .select("partition", "offset", utf8_text(F.col("value")).alias("line"))
+             .where(is_click_line(F.col("line"))))
+    fields = lines.select("partition", "offset", *click_fields(F.col("line"))[:2],
+                          F.rtrim(F.get(F.split("line", " ", 3), F.lit(2))).alias("rest"))
+    after = F.expr("substr(rest, char_length(name) + 2)")
+    fitting = (fields.withColumn("first_word", F.substring_index("rest", " ", 1))
+               .join(broadcast_if_bounded(names), "first_word")
+               .where(F.col("rest").startswith(F.concat("name", F.lit(" "))))
+               .withColumn("ids", F.split(after, " ", 3)).where(F.size("ids") >= 2))
+    found = F.struct(F.char_length("name").alias("length"), F.col("name").alias("city"),
+                     F.get("ids", F.lit(0)).alias("userid"), F.get("ids", F.lit(1)).alias("adid"))
+    # Copies of a message fall into one group, so they need no step of their own.
+    return (fitting.groupBy("partition", "offset", "ts_ms", "area").agg(F.max(found).alias("found"))
+            .select("partition", "offset", "ts_ms", "area", "found.city", "found.userid", "found.adid"))
+
+
+CLICKS_OF_MULTIWORD_CITIES_SQL = f"""WITH {LABELLED_CLICKS_SQL},
+names AS (SELECT DISTINCT city_name AS name FROM city_info WHERE contains(city_name, ' ')),
+lines AS (
+    SELECT "partition", "offset", try_cast(parts[1] AS BIGINT) AS ts_ms, parts[2] AS area,
+           array_to_string(parts[3:], ' ') AS rest
+    FROM click_fields
+    WHERE len(parts) >= 5 AND regexp_full_match(parts[1], '[+-]?[0-9]+')
+      AND try_cast(parts[1] AS BIGINT) IS NOT NULL
+),
+fitting AS (
+    SELECT *, string_split(substr(rest, length(name) + 2), ' ') AS ids
+    FROM lines JOIN names ON starts_with(rest, name || ' ')
+),
+longest AS (
+    SELECT *, row_number() OVER (PARTITION BY "partition", "offset" ORDER BY length(name) DESC) AS place
+    FROM fitting WHERE len(ids) >= 2
+)
+SELECT "partition", "offset", ts_ms, area, name AS city, ids[1] AS userid, ids[2] AS adid
+FROM longest WHERE place = 1"""

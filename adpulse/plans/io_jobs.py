@@ -107,17 +107,11 @@ def category_preview(spark: SparkSession, tables: str, n: int = 20) -> DataFrame
 
 
 def user_ad_counts_after_merge(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
-    """Stored daily user-ad counters after adding the landing's counts under one batch id.
-
-    The merge is applied twice under the same batch id to show that a replay
-    changes nothing; the merged table is written and read back.
-    """
+    """Stored daily user-ad counters after adding the landing's counts under one batch id."""
     folder = run_folder(spark, "user-ad-merge")
     store = CounterStore(spark, folder, "user_ad_count", USER_AD_KEY,
                          seed=table(spark, tables, "user_ad_count"))
-    delta = daily_user_ad_counts(clicks(spark, tables))
-    store.apply(delta, batch_id)
-    store.apply(delta, batch_id)
+    store.apply(daily_user_ad_counts(clicks(spark, tables, USER_AD_KEY)), batch_id)
     return store.write_merged(f"{folder}/merged")
 
 

@@ -10,6 +10,7 @@ new offset and counts again.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,19 +130,47 @@ def parse_clicks(messages: DataFrame, topic: str = CLICK_TOPIC,
     return distinct_messages(typed).drop("topic")
 
 
-def click_rejects(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
+def click_rejects(messages: DataFrame, topic: str = CLICK_TOPIC,
+                  also: tuple[str, ...] = ()) -> DataFrame:
     """Click-topic messages that are not valid click lines, with the reason.
 
-    Columns: partition, offset, value (decoded text, null stays null), reason.
+    Columns: partition, offset, value (decoded text, null stays null), reason, and
+    the message columns named in ``also``.
     Together with :func:`parse_clicks` it covers every message exactly once.
     """
     lines = click_topic_lines(messages, topic)
     bad = lines.where(~is_click_line(F.col("line"))).select(
         "topic", "partition", "offset", F.col("line").alias("value"),
-        click_reject_reason(F.col("line")).alias("reason"))
+        click_reject_reason(F.col("line")).alias("reason"), *also)
     return distinct_messages(bad).drop("topic")
 
 
+def valid_clicks(messages: DataFrame, tz: str = "UTC", seconds: int = 3,
+                 topic: str = CLICK_TOPIC) -> DataFrame:
+    """Fields and labels of every delivered valid click; copies of a message are still in it."""
+    lines = click_topic_lines(messages, topic).where(is_click_line(F.col("line")))
+    return label_clicks(lines.select("partition", "offset", "timestamp", *click_fields(F.col("line"))),
+                        tz, seconds)
+
+
+def labelled_clicks(messages: DataFrame, columns: Iterable[str], tz: str = "UTC",
+                    seconds: int = 3, topic: str = CLICK_TOPIC) -> DataFrame:
+    """The listed fields and labels of every valid click, one row per distinct message.
+
+    Labels are added before copies are removed, so the shuffle that removes them
+    carries a message's position and the listed columns, nothing else.
+    """
+    wanted = list(dict.fromkeys(columns))
+    position = [name for name in ("partition", "offset") if name not in wanted]
+    return distinct_messages(
+        valid_clicks(messages, tz, seconds, topic).select(*position, *wanted)).select(*wanted)
+
+
+def arrived_since(messages: DataFrame, moment: datetime) -> DataFrame:
+    """Messages that arrived at or after ``moment``, for a reader that starts at the latest position."""
+    return messages.where(F.col("timestamp") >= F.lit(moment))
+
+
 def label_clicks(clicks: DataFrame, tz: str = "UTC", seconds: int = 3) -> DataFrame:
     """Add ``batch_id`` (arrival micro-batch), ``dt`` and ``hm`` (event day, minute)."""
     return (clicks
