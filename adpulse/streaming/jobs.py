@@ -9,26 +9,36 @@ returns the stored result.  State and checkpoints go to a fresh folder under
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.clicks import arrival_batch
+from adpulse.functions.text import utf8_text
 from adpulse.operators.counts import AREA_CITY_AD_KEY
+from adpulse.operators.joins import broadcast_if_bounded
+from adpulse.operators.offsets import offset_ranges
 from adpulse.plans.tables import table_path
 from adpulse.session import run_folder
 from adpulse.sinks.console import first_rows_per_batch, print_batches
 from adpulse.sources.messages import (
+    CLICK_TOPIC,
     MESSAGE_COLUMNS,
     MESSAGE_KEY,
     MESSAGE_SCHEMA,
+    arrived_since,
     distinct_messages,
-    label_clicks,
+    labelled_clicks,
     of_topics,
-    parse_clicks,
+    valid_clicks,
 )
 from adpulse.sources.streams import landing_stream, table_stream
 from adpulse.streaming.ad_job import AdStreamJob
+from adpulse.streaming.deliveries import Deliveries
 from adpulse.streaming.epoch_tables import EpochTable
+from adpulse.streaming.partition_sink import partition_handler, take_all
 from adpulse.streaming.word_count import WordCountStreamJob, message_lines, text_lines
 
 SOCKET_LINES_SCHEMA = "seq bigint, received_at timestamp, value string"
@@ -76,13 +86,15 @@ def live_running_area_totals(spark: SparkSession, tables: str) -> DataFrame:
     A streaming aggregation in update mode: each micro-batch emits the keys it
     changed with their totals so far; the last emitted total of a key is its
     final count.  No watermark, so late clicks add to their own day however old.
+    Of every message, the state holds only its position, so that it counts once.
     """
     state = run_folder(spark, "running-totals")
     changes = EpochTable(spark, f"{state}/tables", "changes",
                          "dt string, area string, city string, adid string, count bigint")
     changes.create()
     stream = landing_stream(spark, tables, "topic_messages.parquet")
-    clicks = label_clicks(parse_clicks(stream))
+    position = ["partition", "offset"]
+    clicks = valid_clicks(stream).select(*position, *AREA_CITY_AD_KEY).dropDuplicates(position)
     totals = clicks.groupBy(*AREA_CITY_AD_KEY).agg(F.count(F.lit(1)).alias("count"))
     query = (totals.writeStream.outputMode("update")
              .foreachBatch(lambda frame, epoch: changes.write(frame, epoch))
@@ -138,7 +150,7 @@ def printed_lines(spark: SparkSession, tables: str, rows: int = 10) -> DataFrame
     def show(frame: DataFrame, epoch: int) -> None:
         lines = frame.select(arrival_batch(F.col("received_at")).alias("batch_id"), "value")
         printed.write(first_rows_per_batch(lines, rows), epoch)
-        print_batches(printed.read(upto=epoch).where(F.col("epoch") == epoch).drop("epoch"))
+        print_batches(printed.read_epoch(epoch))
 
     stream = table_stream(spark, tables, SOCKET_LINES_SCHEMA, "socket_lines.parquet")
     (stream.writeStream.foreachBatch(show).option("checkpointLocation", f"{state}/checkpoint")
@@ -146,80 +158,101 @@ def printed_lines(spark: SparkSession, tables: str, rows: int = 10) -> DataFrame
     return printed.read().drop("epoch")
 
 
-def subscribed_messages(spark: SparkSession, tables: str,
-                        topics: tuple[str, ...] = ("ads_log",)) -> DataFrame:
-    """Every message of the listed topics read once through a checkpointed stream."""
+def received_chatter_word_counts(spark: SparkSession, tables: str, readers: int = 2) -> DataFrame:
+    """Per-batch word counts of the chatter topic, read by several parallel readers.
+
+    Like the consumers of a group, each reader has its own share of the topic's partitions.
+    """
+    state = run_folder(spark, "group-word-count")
+    shares = [landing_stream(spark, tables, "topic_messages.parquet")
+              .where(F.pmod("partition", F.lit(readers)) == reader) for reader in range(readers)]
+    job = WordCountStreamJob(spark, state, message_lines(topics=("chatter",)))
+    job.run_available(reduce(DataFrame.unionByName, shares), f"{state}/checkpoint")
+    return job.counts()
+
+
+def subscribed_messages(spark: SparkSession, tables: str, topics: tuple[str, ...] = ("ads_log",),
+                        since: datetime | None = None) -> DataFrame:
+    """Every message of the listed topics read once through a checkpointed stream.
+
+    Reads from the earliest message, or only what arrived from the moment ``since`` on.
+    """
     state = run_folder(spark, "subscribe")
     landed = EpochTable(spark, f"{state}/tables", "messages", MESSAGE_SCHEMA)
     landed.create()
+    deliveries = Deliveries(spark, f"{state}/tables")
+    deliveries.create()
     stream = of_topics(landing_stream(spark, tables, "topic_messages.parquet"), topics)
+    if since is not None:
+        stream = arrived_since(stream, since)
     (stream.writeStream
-     .foreachBatch(lambda frame, epoch: landed.write(distinct_messages(frame), epoch))
+     .foreachBatch(lambda frame, epoch: landed.write(
+         distinct_messages(deliveries.take(frame, epoch)), epoch))
      .option("checkpointLocation", f"{state}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    return distinct_messages(landed.read().select(*MESSAGE_COLUMNS))
+    return landed.read().select(*MESSAGE_COLUMNS)
 
 
-def offset_reader_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Messages of the listed partitions from their start offsets, with positions.
+def read_listed_partitions(spark: SparkSession, stream: DataFrame, start_offsets: DataFrame,
+                           state: str) -> DataFrame:
+    """Run a reader of listed partitions over all that ``stream`` has; everything it consumed so far.
 
-    Start offsets apply to the first run; the checkpoint records progress after
-    that.  Each micro-batch prints its offset ranges per topic and partition.
+    ``start_offsets`` apply to the first run in the folder ``state``, which keeps them;
+    later runs go on from the checkpoint.  Each micro-batch prints its offset ranges
+    per topic and partition.
     """
-    from adpulse.functions.text import utf8_text
-    from adpulse.operators.offsets import offset_ranges
-    from adpulse.operators.joins import broadcast_if_bounded
-
-    state = run_folder(spark, "offset-reader")
     consumed = EpochTable(spark, f"{state}/tables", "consumed",
                           "topic string, partition int, offset bigint, value string")
     consumed.create()
-    starts = broadcast_if_bounded(spark.read.parquet(table_path(tables, "start_offsets"))
-                                  .select("topic", "partition",
-                                          F.col("offset").alias("start_offset")))
+    deliveries = Deliveries(spark, f"{state}/tables")
+    deliveries.create()
+    first_starts = f"{state}/first-start-offsets"
+    start_offsets.select("topic", "partition", F.col("offset").alias("start_offset")).write.mode(
+        "ignore").parquet(first_starts)
+    starts = broadcast_if_bounded(spark.read.parquet(first_starts))
 
     def read_batch(frame: DataFrame, epoch: int) -> None:
         picked = frame.join(starts, ["topic", "partition"]).where(
             F.col("offset") >= F.col("start_offset"))
-        rows = distinct_messages(picked.select(*MESSAGE_KEY, "timestamp",
-                                               utf8_text(F.col("value")).alias("value")))
-        consumed.write(rows, epoch)
-        written = consumed.read(upto=epoch).where(F.col("epoch") == epoch)
-        ranges = offset_ranges(written.withColumn("batch_id", F.lit(epoch).cast("bigint")))
+        rows = deliveries.take(picked.select(*MESSAGE_KEY, utf8_text(F.col("value")).alias("value")), epoch)
+        consumed.write(distinct_messages(rows), epoch)
+        ranges = offset_ranges(consumed.read_epoch(epoch).withColumn(
+            "batch_id", F.lit(epoch).cast("bigint")))
         print_batches(ranges, title="Offset ranges of micro-batch")
 
-    stream = landing_stream(spark, tables, "topic_messages.parquet")
     (stream.writeStream.foreachBatch(read_batch)
      .option("checkpointLocation", f"{state}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     return consumed.read().drop("epoch")
 
 
+def offset_reader_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages of the listed partitions from their start offsets, with positions."""
+    return read_listed_partitions(
+        spark, landing_stream(spark, tables, "topic_messages.parquet"),
+        spark.read.parquet(table_path(tables, "start_offsets")), run_folder(spark, "offset-reader"))
+
+
 CLICK_BATCH_SCHEMA = ("batch_id bigint, partition int, offset bigint, ts_ms bigint, "
                       "area string, city string, userid string, adid string")
 
 
 def clicks_handed_to_writer(spark: SparkSession, tables: str) -> DataFrame:
     """Valid clicks of each micro-batch handed to a per-partition writer; what it received."""
-    from adpulse.streaming.partition_sink import (
-        JsonLinesPartitionWriter,
-        committing_batch_writer,
-        read_received,
-    )
-
     state = run_folder(spark, "partition-sink")
-    writer = JsonLinesPartitionWriter(f"{state}/received")
+    received = EpochTable(spark, f"{state}/tables", "received", CLICK_BATCH_SCHEMA)
+    received.create()
+    deliveries = Deliveries(spark, f"{state}/tables")
+    deliveries.create()
 
     def prepare(batch: DataFrame, epoch: int) -> DataFrame:
-        clicks = parse_clicks(batch)
-        return clicks.select(arrival_batch(F.col("timestamp")).alias("batch_id"), "partition",
-                             "offset", "ts_ms", "area", "city", "userid", "adid")
+        return labelled_clicks(deliveries.take(of_topics(batch, CLICK_TOPIC), epoch), received.columns)
 
     stream = landing_stream(spark, tables, "topic_messages.parquet")
-    (stream.writeStream.foreachBatch(committing_batch_writer(writer, prepare))
+    (stream.writeStream.foreachBatch(partition_handler(take_all, received, prepare))
      .option("checkpointLocation", f"{state}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    return read_received(spark, writer, CLICK_BATCH_SCHEMA)
+    return received.read().drop("epoch")
 
 
 def _line_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -260,8 +293,6 @@ def live_offset_ranges(spark: SparkSession, tables: str) -> DataFrame:
     Each micro-batch records its ranges in its own epoch partition; an arrival
     batch split over two micro-batches is merged when read.
     """
-    from adpulse.operators.offsets import offset_ranges
-
     state = run_folder(spark, "offset-ranges")
     ranges = EpochTable(spark, f"{state}/tables", "ranges", OFFSET_RANGE_SCHEMA)
     ranges.create()

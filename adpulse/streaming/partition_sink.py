@@ -1,94 +1,34 @@
 """Handing every row of each micro-batch to a user writer, partition by partition.
 
-``foreachBatch`` calls ``foreachPartition`` with the user's writer: one call
-per partition of the batch, on the executors.  ``JsonLinesPartitionWriter``
-is a writer that keeps what it receives as JSON-lines files, retry-safe: each
-attempt of a micro-batch writes under its own attempt folder, and the driver
-marks the attempt committed only after every partition succeeded.  Readers
-use committed attempts only, so a retried batch replaces, not adds to, what
-was received for it.
+A writer is called once per partition, on the executors, with all rows of that
+partition as Arrow batches.  It passes them on to wherever it writes and gives back
+the rows it took.  Spark keeps those in the table ``received``, on any file system it
+can write to: only the task attempt that succeeds counts, and a micro-batch that runs
+again replaces what was received for it.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-PartitionWriter = Callable[[int, Iterable[Row]], None]
+from adpulse.streaming.epoch_tables import EpochTable
 
+PartitionWriter = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-def for_each_partition(writer: Callable[[int], PartitionWriter]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function giving each partition of a batch to ``writer(epoch)``."""
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write = writer(epoch)
-        batch.foreachPartition(lambda rows: write(TaskContext.get().partitionId(), rows))
-    return handle
-
-
-class JsonLinesPartitionWriter:
-    """Keeps received rows as ``<folder>/epoch=<n>/attempt=<id>/part-<p>.jsonl``.
-
-    ``folder`` must be visible to every executor (a shared file system).
-    """
-
-    def __init__(self, folder: str):
-        # Plain file-system path: the writer runs in Python on the executors.
-        self.folder = folder.removeprefix("file:").rstrip("/")
 
-    def open(self, epoch: int) -> tuple[str, PartitionWriter]:
-        """A fresh attempt of ``epoch``: its id and the per-partition write function."""
-        attempt = uuid.uuid4().hex
-        target = f"{self.folder}/epoch={epoch}/attempt={attempt}"
+def take_all(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A writer that has no place of its own: all rows are kept as received."""
+    yield from rows
 
-        def write(partition: int, rows: Iterable[Row]) -> None:
-            os.makedirs(target, exist_ok=True)
-            with open(f"{target}/part-{partition:05d}.jsonl", "w", encoding="utf-8") as out:
-                for row in rows:
-                    out.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
-        return attempt, write
 
-    def commit(self, epoch: int, attempt: str) -> None:
-        """Mark ``attempt`` as the one that counts for ``epoch`` (driver side)."""
-        os.makedirs(f"{self.folder}/epoch={epoch}", exist_ok=True)
-        marker = f"{self.folder}/epoch={epoch}/_COMMITTED"
-        with open(marker + ".tmp", "w", encoding="utf-8") as out:
-            out.write(attempt)
-        os.replace(marker + ".tmp", marker)
-
-    def committed_paths(self) -> list[str]:
-        """Folders of the committed attempt of every epoch, one per epoch."""
-        paths = []
-        if not os.path.isdir(self.folder):
-            return paths
-        for entry in sorted(os.listdir(self.folder)):
-            marker = f"{self.folder}/{entry}/_COMMITTED"
-            if entry.startswith("epoch=") and os.path.exists(marker):
-                with open(marker, encoding="utf-8") as handle:
-                    paths.append(f"{self.folder}/{entry}/attempt={handle.read().strip()}")
-        return paths
-
-
-def committing_batch_writer(writer: JsonLinesPartitionWriter,
-                            prepare: Callable[[DataFrame, int], DataFrame]
-                            ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: prepare the rows, hand partitions over, then commit."""
+def partition_handler(writer: PartitionWriter, received: EpochTable,
+                      prepare: Callable[[DataFrame, int], DataFrame]
+                      ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: prepare the rows, then hand each partition to ``writer``."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        attempt, write = writer.open(epoch)
-        rows = prepare(batch, epoch)
-        rows.foreachPartition(lambda part: write(TaskContext.get().partitionId(), part))
-        writer.commit(epoch, attempt)
+        rows = prepare(batch, epoch).select(*received.columns)
+        received.write(rows.mapInArrow(writer, received.schema), epoch)
     return handle
-
-
-def read_received(spark: SparkSession, writer: JsonLinesPartitionWriter,
-                  schema: str) -> DataFrame:
-    """Everything the writer received in committed attempts."""
-    paths = writer.committed_paths()
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(paths)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import io
 import json
 import os
@@ -10,7 +11,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from adpulse.functions.weighted import weighted_assign
@@ -23,13 +24,11 @@ from adpulse.sinks.files import write_files, write_json
 from adpulse.sinks.jdbc import CounterMerge, overwrite_table
 from adpulse.sources.files import json_objects, json_rejects
 from adpulse.sources.jdbc import read_query, read_table, read_table_in_ranges
-from adpulse.sources.streams import kafka_options, start_offsets_json
+from adpulse.sources.messages import MESSAGE_SCHEMA
+from adpulse.sources.streams import kafka_options, landing_stream, start_offsets_json
 from adpulse.streaming import jobs as live
-from adpulse.streaming.partition_sink import (
-    JsonLinesPartitionWriter,
-    committing_batch_writer,
-    read_received,
-)
+from adpulse.streaming.epoch_tables import EpochTable
+from adpulse.streaming.partition_sink import partition_handler, take_all
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -222,15 +221,39 @@ def test_console_sink_prints_lines_of_each_batch(spark, small_tables, capsys):
     assert printed.exceptAll(lines).count() == 0
 
 
-def test_partition_writer_keeps_only_the_committed_attempt(spark, tmp_path):
-    writer = JsonLinesPartitionWriter(str(tmp_path / "received"))
+def test_partition_writer_counts_a_repeated_micro_batch_once(spark, tmp_path):
+    received = EpochTable(spark, str(tmp_path), "received", "id bigint, v bigint")
+    received.create()
+
+    def breaks_off(rows):
+        yield next(rows)
+        raise RuntimeError("stopped on purpose")
+
     frame = spark.range(10).repartition(3).withColumn("v", F.col("id") * 2)
-    handle = committing_batch_writer(writer, lambda batch, epoch: batch)
+    with pytest.raises(PySparkException):
+        partition_handler(breaks_off, received, lambda batch, epoch: batch)(frame, 0)
+    handle = partition_handler(take_all, received, lambda batch, epoch: batch)
     handle(frame, 0)
     handle(frame, 0)
     handle(frame.limit(4), 1)
-    received = read_received(spark, writer, "id bigint, v bigint")
-    assert received.count() == 14
+    assert received.read().count() == 14
+
+
+def test_start_offsets_apply_to_the_first_run_only(spark, tmp_path):
+    def deliver(offsets):
+        rows = [("t", 0, o, dt.datetime(2026, 3, 2), 0, None, b"x") for o in offsets]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(str(tmp_path / "landing"))
+
+    def run(start):
+        starts = spark.createDataFrame([("t", 0, start)], "topic string, partition int, offset long")
+        found = live.read_listed_partitions(spark, landing_stream(spark, str(tmp_path / "landing")), starts,
+                                            str(tmp_path / "state"))
+        return sorted(r.offset for r in found.collect())
+
+    deliver([1, 2, 3])
+    assert run(2) == [2, 3]
+    deliver([3, 4])
+    assert run(100) == [2, 3, 4]
 
 
 def test_manual_offsets_read_from_the_start_inclusive(spark, small_tables):
@@ -260,7 +283,8 @@ def test_preview_returns_whole_rows(spark, small_tables, capsys):
     assert len(rows) == 20 and {tuple(r) for r in rows} <= whole
 
 
-PLANNED = [click_reports.daily_area_city_ad_counts, ad_reports.accepted_clicks,
+PLANNED = [click_reports.daily_area_city_ad_counts, click_reports.user_cities,
+           click_reports.rejected_line_summary, click_reports.clicks_of_multiword_cities, ad_reports.accepted_clicks,
            ad_reports.user_ad_totals_after_bans, ad_reports.accepted_trend,
            text_reports.line_batch_word_counts, text_reports.messages_from_offsets]
 
