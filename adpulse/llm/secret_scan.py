@@ -1,7 +1,8 @@
 """Find credentials in texts: known forms by pattern, random strings by token efficiency.
 
 A subword vocabulary spends few tokens on words and identifiers but many on random
-characters, so a long run with few characters per token is likely to be a key.
+characters, so a long run with few characters per token is likely to be a key.  Where a
+run as a whole is readable, such as a path, its parts are looked at too.
 Digests and identifiers (hexadecimal strings, UUIDs, plain numbers) are random too
 and are left out, unless one of the known forms marks them as a credential.
 """
@@ -31,7 +32,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Runs that are random but known: digests and hexadecimal ids, UUIDs, numbers.
 KNOWN = re.compile(r"(0x)?[0-9a-fA-F]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=-]+")
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+#: Parts of a run between separators; a UUID is one part.
+PART = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9+])|[A-Za-z0-9+]+")
+#: From this length on, a known part is a digest or an id and not a piece of a key.
+KNOWN_PART = 16
+LETTER, DIGIT, SEPARATOR = re.compile("[A-Za-z]"), re.compile("[0-9]"), re.compile("[+/_=-]")
 
 HEX_BYTES = class_table(b"0123456789abcdef")
 RUN_BYTES = class_table(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
@@ -55,13 +60,43 @@ def known_forms(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span[1], BASE_KINDS.index(span[0])))
 
 
+def looks_random(run: str, encoding, max_chars_per_token: float) -> bool:
+    """Whether the vocabulary can't shorten the run; initials in a row (a-b-c) don't count."""
+    if KNOWN.fullmatch(run) or not LETTER.search(run):
+        return False
+    if not DIGIT.search(run) and 8 * len(SEPARATOR.findall(run)) > len(run):
+        return False
+    return len(run) < max_chars_per_token * len(encoding.encode_ordinary(run))
+
+
+def random_parts(run: str, encoding, max_chars_per_token: float) -> Iterator[tuple[int, int]]:
+    """Where neighbouring parts of a readable run make up 20 or more random characters."""
+    start = end = None
+    for part in [*PART.finditer(run), None]:
+        if part and not (len(part[0]) >= KNOWN_PART and KNOWN.fullmatch(part[0])) and (
+                len(part[0]) < max_chars_per_token * len(encoding.encode_ordinary(part[0]))):
+            start, end = part.start() if start is None else start, part.end()
+            continue
+        if start is not None:
+            while run[end:end + 1] == "=":
+                end += 1
+            if end - start >= 20 and looks_random(run[start:end], encoding, max_chars_per_token):
+                yield start, end
+        start = None
+
+
 def random_runs(text: str, encoding, max_chars_per_token: float) -> list[Span]:
-    """Runs of 20 or more key characters that the vocabulary can't shorten."""
+    """Runs of 20 or more key characters, or parts of them, that the vocabulary can't shorten."""
     if not has_run(text.encode(), RUN_BYTES, 20):
         return []
-    return [(RANDOM, m.start(), m.end()) for m in RUN.finditer(text)
-            if MIXED.match(m[0]) and not KNOWN.fullmatch(m[0])
-            and len(m[0]) < max_chars_per_token * len(encoding.encode_ordinary(m[0]))]
+    found = []
+    for m in RUN.finditer(text):
+        if looks_random(m[0], encoding, max_chars_per_token):
+            found.append((RANDOM, m.start(), m.end()))
+        elif not KNOWN.fullmatch(m[0]):
+            found += [(RANDOM, m.start() + a, m.start() + b)
+                      for a, b in random_parts(m[0], encoding, max_chars_per_token)]
+    return found
 
 
 def find_secrets(documents: DataFrame, vocabulary: str | None = None, id_column: str = "doc_id",
