@@ -2,10 +2,9 @@
 
 The context part is bootstrapped.  Entities of the known forms are seeds.  The two
 words before a seed make a lexical pattern ("card number", "call me").  Patterns and
-the numbers they precede form a graph; a pattern scores by the mean score of its
-instances, an instance by the chance that any of its patterns is right.  After a few
-rounds, numbers that no known form matches but that confident patterns precede are
-reported as well.
+the numbers they precede form a graph.  A number that no known form matches speaks
+against a pattern as far as it also stands where nothing personal was found.  Numbers
+that confident patterns precede are reported, and are seeds of the next round.
 """
 
 from __future__ import annotations
@@ -35,6 +34,8 @@ IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])[A-Z]{0,3}[0-9](?:[\x20.-]?[0-9]){5,}(
 WORD = re.compile(r"[^\W\d_]+")
 #: Characters before an identifier in which its two context words are looked for.
 CONTEXT_WINDOW = 80
+#: How much an unknown identifier speaks against a pattern when nothing else is known about it.
+LEAST_DOUBT = 0.1
 
 FORMS = ("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
          "places array<struct<kind: string, start: int, end: int>>, "
@@ -111,21 +112,30 @@ def confident_patterns(candidates: DataFrame, rounds: int = 3, min_seeds: int =
 
     ``candidates`` has pattern, instance and seed.  Repeats of an instance in one
     pattern count once, so that copied texts give no extra weight.  A pattern needs
-    ``min_seeds`` different seeds and a final score of ``min_score``.
+    ``min_seeds`` different known instances and a score of ``min_score``: their share,
+    where each other instance counts by how doubtful it is.  What confident patterns
+    precede is known in the next round and can lead to new patterns.
     """
-    edges = candidates.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    seeded = edges.filter("seed").groupBy("pattern").count().filter(F.col("count") >= min_seeds)
-    edges = stored(edges.join(seeded, "pattern", "left_semi"), "pattern-graph")
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
-    for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("pattern_score"))
-        doubt = F.sum(F.log1p(-F.least("pattern_score", F.lit(0.999))))
-        instances = (edges.join(patterns, "pattern").groupBy("instance")
-                     .agg((1 - F.exp(doubt)).alias("instance_score")))
-        scored = edges.join(instances, "instance").withColumn(
-            "score", F.when(F.col("seed"), 1.0).otherwise(F.col("instance_score") * 0.5))
-    return scored.groupBy("pattern").agg(F.avg("score").alias("score")).filter(
-        F.col("score") >= min_score).select("pattern")
+    edges = stored(candidates.groupBy("pattern", "instance").agg(F.max("seed").alias("known")), "pattern-graph")
+    contexts = edges.filter("not known").groupBy("instance").agg(F.count("*").alias("contexts"))
+    marked, found = edges, 0
+    for number in range(rounds):
+        seeded = marked.filter("known").groupBy("pattern").agg(F.count("*").alias("right")).filter(
+            F.col("right") >= min_seeds)
+        others = marked.filter("not known").join(seeded.select("pattern"), "pattern")
+        doubts = (others.groupBy("instance").agg(F.count("*").alias("seeded")).join(contexts, "instance")
+                  .select("instance", F.greatest(F.lit(LEAST_DOUBT), 1 - F.col("seeded") / F.col("contexts")).alias("doubt")))
+        wrong = others.join(doubts, "instance").groupBy("pattern").agg(F.sum("doubt").alias("wrong"))
+        patterns = stored(seeded.join(wrong, "pattern", "left").filter(
+            F.col("right") >= min_score * (F.col("right") + F.coalesce("wrong", F.lit(0.0)))).select("pattern"),
+            "confident-patterns")
+        before, found = found, patterns.count()
+        if found == before or number == rounds - 1:
+            break
+        promoted = edges.filter("not known").join(patterns, "pattern").select("instance").distinct()
+        marked = stored(edges.join(promoted.withColumn("promoted", F.lit(True)), "instance", "left").select(
+            "pattern", "instance", (F.col("known") | F.col("promoted").isNotNull()).alias("known")), "pattern-graph")
+    return patterns
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id",
