@@ -1,7 +1,8 @@
 """Context-triggered piecewise fingerprints of texts, and how alike two of them are.
 
 A rolling hash of the last eight bytes decides where a piece of text ends, so an edit
-moves only the boundaries near it.  Every piece becomes one sign.  A fingerprint
+moves only the boundaries near it.  Every piece becomes one sign.  Repeated lines may
+have no boundary at all, so long pieces are cut as well.  A fingerprint
 ``level:signs:signs`` holds the signs for pieces of about 2**level bytes and for
 pieces twice as long; two fingerprints are compared where their piece sizes meet.
 """
@@ -21,6 +22,10 @@ from adpulse.llm.storage import broadcast_if_small, stored
 SIGNS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 MOST_SIGNS = 64
 CONTEXT_BYTES = 8
+#: With fewer signs than this, smaller pieces are taken, and the last sign covers the rest.
+LEAST_SIGNS = 8
+#: Pieces are cut when they are this many times as long as usual.
+LONGEST_PIECE = 2
 #: Fingerprints that share no run of this many signs have nothing in common.
 COMMON_RUN = 5
 
@@ -44,6 +49,19 @@ def _context_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _ends(own: np.ndarray, level: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where the context ends a piece of about 2**level bytes; and the same with long pieces cut."""
+    mask = np.uint32((1 << level) - 1)
+    ends = np.flatnonzero((own & mask) == 0) if among is None else among[(own[among] & mask) == 0]
+    longest = LONGEST_PIECE << level
+    starts = np.concatenate([[-1], ends])
+    cuts = np.maximum(np.diff(starts, append=len(own) - 1) - 1, 0) // longest
+    if not cuts.any():
+        return ends, ends
+    nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts) + 1
+    return ends, np.sort(np.concatenate([ends, np.repeat(starts, cuts) + nth * longest]))
+
+
 def _signs(sums: np.ndarray, ends: np.ndarray, last: int) -> str:
     """One sign for each piece that ends at ``ends``, and one for what follows the last."""
     if not len(ends) or ends[-1] != last:
@@ -66,11 +84,15 @@ def fingerprints(texts: list[bytes]) -> list[str]:
             found.append("0::")
             continue
         level = max(0, (len(own) // MOST_SIGNS).bit_length() - 1)
-        ends = np.flatnonzero((own & np.uint32((1 << level) - 1)) == 0)
+        context, ends = _ends(own, level)
         while len(ends) >= MOST_SIGNS and (level or len(own) > MOST_SIGNS):
+            finer = context, ends
+            context, ends = _ends(own, level + 1, context)
+            if len(ends) < LEAST_SIGNS:
+                context, ends = finer[0], finer[1][:MOST_SIGNS - 1]
+                break
             level += 1
-            ends = ends[(own[ends] & np.uint32((1 << level) - 1)) == 0]
-        coarse = ends[(own[ends] & np.uint32((2 << level) - 1)) == 0]
+        coarse = _ends(own, level + 1, context)[1][:MOST_SIGNS - 1]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own, dtype=np.uint64)])
         found.append(f"{level}:{_signs(sums, ends, len(own) - 1)}:{_signs(sums, coarse, len(own) - 1)}")
     return found
