@@ -59,7 +59,7 @@ def spread_over_windows(per_batch: DataFrame, width: int, last_batch: Column,
 
 
 def window_spans(per_batch: DataFrame, width: int, last_batch: Column, keys: list[str],
-                 first_batch: Column | None = None) -> DataFrame:
+                 first_batch: Column | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Spans of window ends (``low`` to ``high``) with the same positive window sum (``count``).
 
     Built from change points: a count enters the window at its batch and leaves
@@ -67,12 +67,19 @@ def window_spans(per_batch: DataFrame, width: int, last_batch: Column, keys: lis
     gives the window sum between consecutive changes.  The shuffle carries twice the
     per-batch counts, not ``width`` copies.  Ends run up to ``last_batch`` and from
     ``first_batch`` when given.
+
+    With ``carried``, the window sums (``keys``, ``count``) at the end before
+    ``first_batch``, the batches before that one are only needed where they leave the
+    window: those from ``first_batch - width`` to ``last_batch - width``.
     """
     if width < 1:
         raise ValueError("window width must be at least 1")
     enters = per_batch.select(*keys, F.col("batch_id").alias("at"), F.col("count").alias("change"))
     leaves = per_batch.select(*keys, (F.col("batch_id") + width).alias("at"),
                               (-F.col("count")).alias("change"))
+    if carried is not None:
+        enters = enters.where(F.col("at") >= first_batch).unionByName(
+            carried.select(*keys, first_batch.cast("bigint").alias("at"), F.col("count").alias("change")))
     changes = (enters.unionByName(leaves).repartition(*keys)
                .groupBy(*keys, "at").agg(F.sum("change").alias("change")))
     order = Window.partitionBy(*keys).orderBy("at")
@@ -87,13 +94,13 @@ def window_spans(per_batch: DataFrame, width: int, last_batch: Column, keys: lis
 
 
 def windowed_trend(per_batch_minutes: DataFrame, width: int, last_batch: Column,
-                   first_batch: Column | None = None) -> DataFrame:
+                   first_batch: Column | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Per window end and ad, the sorted per-minute counts of the window.
 
     Spans are cut into blocks of batches and shuffled by ad and block; only then do
     they become one row per batch, which is grouped where it is.
     """
-    spans = window_spans(per_batch_minutes, width, last_batch, ["adid", "hm"], first_batch)
+    spans = window_spans(per_batch_minutes, width, last_batch, ["adid", "hm"], first_batch, carried)
     start = F.col("block") * BLOCK_BATCHES
     cut = (spans.withColumn("block", F.explode(F.sequence(
                F.floor(F.col("low") / BLOCK_BATCHES), F.floor(F.col("high") / BLOCK_BATCHES))))
