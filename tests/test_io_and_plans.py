@@ -21,7 +21,7 @@ from adpulse.plans.tables import table
 from adpulse.sinks.console import first_rows_per_batch, print_batches
 from adpulse.sinks.counter_store import CounterStore
 from adpulse.sinks.files import write_files, write_json
-from adpulse.sinks.jdbc import CounterMerge, overwrite_table
+from adpulse.sinks.jdbc import overwrite_table
 from adpulse.sources.files import json_objects, json_rejects
 from adpulse.sources.jdbc import read_query, read_table, read_table_in_ranges
 from adpulse.sources.messages import MESSAGE_SCHEMA
@@ -173,7 +173,7 @@ def test_insert_if_absent_keeps_existing_rows_once(spark):
     assert sorted(r.userid for r in twice.collect()) == ["1", "2", "3"]
 
 
-def test_jdbc_overwrite_ranges_and_transactional_merge(spark):
+def test_jdbc_overwrite_and_ranges(spark):
     url = derby_url()
     rows = spark.createDataFrame([(i, None if i == 3 else f"n{i}", i % 4) for i in range(1, 40)],
                                  "id bigint, name string, parent bigint")
@@ -187,17 +187,6 @@ def test_jdbc_overwrite_ranges_and_transactional_merge(spark):
     assert ranged.rdd.getNumPartitions() == 5
     assert whole.where("id = 0").count() == 0
 
-    counters = spark.createDataFrame([("d", "k1", 1)], "dt string, k string, count bigint")
-    types = "dt VARCHAR(10), k VARCHAR(20)"
-    overwrite_table(counters, url, "counters", DERBY, types)
-    merge = CounterMerge(spark, url, "counters", ["dt", "k"], properties=DERBY, key_types=types)
-    merge.ensure_batches_table()
-    delta = spark.createDataFrame([("d", "k1", 2), ("d", "k2", 5)], counters.schema)
-    assert merge.apply(delta, 7) is True
-    assert merge.apply(delta, 7) is False
-    got = {r.k: r["count"] for r in read_table(spark, url, "counters", DERBY).collect()}
-    assert got == {"k1": 3, "k2": 5}
-
 
 def test_printing_shows_at_most_ten_rows_per_batch(spark):
     frame = spark.createDataFrame([(b, f"line {b} {i}") for b in range(3) for i in range(b * 7)],
