@@ -92,12 +92,12 @@ def click_topic_lines(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFram
         "topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("line"))
 
 
-def classify_clicks(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
+def classify_clicks(messages: DataFrame, topic: str = CLICK_TOPIC, keep_text: bool = False) -> DataFrame:
     """Every distinct message of the click topic, parsed or quarantined.
 
     Columns: partition, offset, timestamp, ts_ms, area, city, userid, adid
-    (null for rejects), value (the text, for rejects only) and reason (null
-    for valid clicks).  Used where one pass must feed both outputs.
+    (null for rejects), value (the text, for rejects only unless ``keep_text``)
+    and reason (null for valid clicks).  Used where one pass must feed both outputs.
     """
     lines = click_topic_lines(messages, topic).withColumn("valid", is_click_line(F.col("line")))
     valid = F.col("valid")
@@ -105,7 +105,7 @@ def classify_clicks(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
               for field, field_name in zip(click_fields(F.col("line")), CLICK_COLUMNS)]
     classified = lines.select(
         "topic", "partition", "offset", "timestamp", *fields,
-        F.when(~valid, F.col("line")).alias("value"),
+        (F.col("line") if keep_text else F.when(~valid, F.col("line"))).alias("value"),
         F.when(~valid, click_reject_reason(F.col("line"))).alias("reason"))
     return distinct_messages(classified).drop("topic")
 

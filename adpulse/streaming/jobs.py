@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.clicks import arrival_batch
 from adpulse.functions.text import utf8_text
-from adpulse.operators.counts import AREA_CITY_AD_KEY
 from adpulse.operators.joins import broadcast_if_bounded
 from adpulse.operators.offsets import offset_ranges
 from adpulse.plans.tables import table_path
@@ -32,7 +31,6 @@ from adpulse.sources.messages import (
     distinct_messages,
     labelled_clicks,
     of_topics,
-    valid_clicks,
 )
 from adpulse.sources.streams import landing_stream, table_stream
 from adpulse.streaming.ad_job import AdStreamJob
@@ -81,30 +79,15 @@ def live_unblocked_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_running_area_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily area-city-ad counters kept in Spark's state store, without expiry.
+    """Daily area-city-ad counters kept across micro-batches and restarts, without expiry.
 
-    A streaming aggregation in update mode: each micro-batch emits the keys it
-    changed with their totals so far; the last emitted total of a key is its
-    final count.  No watermark, so late clicks add to their own day however old.
-    Of every message, the state holds only its position, so that it counts once.
+    Every valid click counts, late ones on their own day however old.  The state holds
+    a row per counter and the stretches of offsets taken, not the position of each message.
     """
     state = run_folder(spark, "running-totals")
-    changes = EpochTable(spark, f"{state}/tables", "changes",
-                         "dt string, area string, city string, adid string, count bigint")
-    changes.create()
-    stream = landing_stream(spark, tables, "topic_messages.parquet")
-    position = ["partition", "offset"]
-    clicks = valid_clicks(stream).select(*position, *AREA_CITY_AD_KEY).dropDuplicates(position)
-    totals = clicks.groupBy(*AREA_CITY_AD_KEY).agg(F.count(F.lit(1)).alias("count"))
-    query = (totals.writeStream.outputMode("update")
-             .foreachBatch(lambda frame, epoch: changes.write(frame, epoch))
-             .option("checkpointLocation", f"{state}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    emitted = changes.read()
-    latest = emitted.groupBy(*AREA_CITY_AD_KEY).agg(F.max("epoch").alias("epoch"))
-    return (emitted.join(latest, [*AREA_CITY_AD_KEY, "epoch"], "left_semi")
-            .select(*AREA_CITY_AD_KEY, "count"))
+    job = AdStreamJob(spark, state, threshold=None, with_trend=False, keep_history=False)
+    job.run_available(landing_stream(spark, tables, "topic_messages.parquet"), f"{state}/checkpoint")
+    return job.area_city_totals()
 
 
 def _socket_word_job(spark: SparkSession, tables: str, name: str) -> WordCountStreamJob:
