@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.storage import stored
+
 PASSAGE_BYTES = 512
 #: Texts are encoded a bounded number of passages at a time.
 PASSAGES_AT_ONCE = 1024
 
-#: Training uses this many labelled documents, drawn by hash, and this many passages of each,
-#: spread over its whole text.  Scoring has no such bounds.
+#: Training uses at most this many labelled documents, drawn by hash, and at most so many that
+#: they have this many passages in all (120 MB).  Every text is used whole.  Scoring has no bounds.
 TRAINING_DOCUMENTS = 6000
-TRAINING_PASSAGES = 32
+TRAINING_PASSAGES = 60_000
 
 FOLDS = 5
 
@@ -123,7 +125,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, width: int = 24, gates: in
         for low in range(0, len(order), batch):
             chosen = order[low:low + batch]
             lengths = [len(bags[i]) for i in chosen]
-            found = model.gradients(np.concatenate([bags[i] for i in chosen]),
+            found = model.gradients(np.concatenate([bags[i] for i in chosen]).astype(np.float32),
                                     np.cumsum([0, *lengths[:-1]]), labels[chosen])
             step += 1
             for k, g in found.items():
@@ -140,8 +142,11 @@ def held_out(id_column: str) -> Column:
 
 
 def learn(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "quality", most: int = TRAINING_DOCUMENTS) -> PassageModel:
-    """Train on up to ``most`` labelled documents outside the held-out fold.
+          label_column: str = "quality", most: int = TRAINING_DOCUMENTS,
+          most_passages: int = TRAINING_PASSAGES) -> PassageModel:
+    """Train on up to ``most`` labelled documents outside the held-out fold, with all their passages.
+
+    A document that would bring the passages of all above ``most_passages`` is passed over.
 
     Null labels are left out.  Without any labelled document every text scores near
     a half.
@@ -153,22 +158,26 @@ def learn(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = []
-            for text in batch.column(1).to_pylist():
-                text = text.encode()
-                count = max(1, -(-len(text) // PASSAGE_BYTES))
-                if count > TRAINING_PASSAGES:
-                    some = np.linspace(0, count - 1, TRAINING_PASSAGES).astype(int)
-                    text = b"".join(text[i * PASSAGE_BYTES:(i + 1) * PASSAGE_BYTES] for i in some)
-                bags.append(encode_passages(text).astype(np.float16).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(bags, pa.binary())],
-                                             names=["doc_id", "label", "bag"])
+            for row in range(batch.num_rows):
+                passages = encode_passages(batch.column(1)[row].as_py().encode()).astype(np.float16)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, 1), batch.column(2).slice(row, 1), pa.array([len(passages)], pa.int64()),
+                     pa.array([passages.tobytes()], pa.binary())], names=["doc_id", "label", "passages", "bag"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("doc_id", "text", "label").mapInArrow(
-        encode, f"doc_id {kind}, label double, bag binary").collect()
+    encoded = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("doc_id", "text", "label").mapInArrow(
+        encode, f"doc_id {kind}, label double, passages long, bag binary")
+    # Repeated rows share a key and count once.
+    encoded = stored(encoded.withColumn("key", F.xxhash64("doc_id", "label", "bag")), "encoded-passages")
+    kept, total = [], 0
+    for key, passages in encoded.select("key", "passages").distinct().orderBy("key").limit(most).collect():
+        if total + passages <= most_passages:
+            kept.append((key,))
+            total += passages
+    wanted = encoded.sparkSession.createDataFrame(kept, "key long")
+    rows = encoded.join(F.broadcast(wanted), "key", "left_semi").dropDuplicates(["key"]).select("doc_id", "label", "bag").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["label"], row["bag"]))
-    bags = [np.frombuffer(row["bag"], np.float16).astype(np.float32).reshape(-1, FEATURES) for row in rows]
+    bags = [np.frombuffer(row["bag"], np.float16).reshape(-1, FEATURES) for row in rows]
     return train(bags, np.array([row["label"] for row in rows], np.float32))
 
 

@@ -100,7 +100,7 @@ def allocate(documents: DataFrame, id_column: str = "doc_id", weights: tuple[int
     place = F.struct(F.shiftrightunsigned(key, 64 - KEY_BITS), key)
     last = F.struct(F.shiftrightunsigned("last_key", 64 - KEY_BITS), F.col("last_key"))
     again = F.coalesce((place < last).cast("long"), F.lit(0))
-    rows = documents.select(F.struct(*map(F.col, documents.columns)).alias("document"), F.col("source"),
+    rows = documents.select(F.struct("*").alias("document"), F.col("source"),
                             F.col(id_column), F.col("text"), word_count().alias("size"))
     return rows.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("plan_source"))).select(
         "document", "size", "source_size", "target", (F.col("epochs") + again).alias("copies"),
@@ -117,8 +117,9 @@ def mix(documents: DataFrame, id_column: str = "doc_id", weights: tuple[int, ...
     shares = allocate(documents, id_column, weights, most_epochs)
     whole = shares.where("copies > 0").select(
         "document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
-    ends = shares.where("last_words > 0").select("document.*", F.pandas_udf(_first_words, "string")(
-        "document.text", "last_words").alias("first_words")).withColumn("text", F.col("first_words")).drop("first_words")
+    shortened = F.pandas_udf(_first_words, "string")("document.text", "last_words").alias("text")
+    ends = shares.where("last_words > 0").select(*(
+        shortened if name == "text" else F.col("document").getField(name).alias(name) for name in documents.columns))
     if "n_chars" in ends.columns:
         ends = ends.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return whole.unionByName(ends)

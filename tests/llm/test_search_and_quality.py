@@ -76,6 +76,22 @@ def test_quality_is_learned_from_document_labels(spark, documents):
     assert len(right) > 80 and np.mean(right) > 0.93
 
 
+def test_one_bad_passage_decides_a_long_document(spark, documents):
+    draw = random.Random(9)
+    junk = "$$$ ### 0000 @@@ |||| " * 30
+    # Made-up documents of about 60 passages; the junk fills one or two of them, anywhere.
+    def long_text(bad):
+        parts = [prose(draw, 80) for _ in range(60)]
+        return " ".join(parts[:(place := draw.randrange(60))] + [junk] * bad + parts[place:])
+
+    labelled = [(i, long_text(i % 2), 1 - i % 2) for i in range(300)]
+    table = documents({i: text for i, text, _ in labelled})
+    labels = spark.createDataFrame([(i, label) for i, _, label in labelled], "doc_id long, quality int")
+    scored = passage_quality.score(table, passage_quality.learn(table, labels)).withColumn(
+        "held_out", passage_quality.held_out("doc_id")).where("held_out").collect()
+    assert len(scored) > 40 and np.mean([(row["score"] >= 0.5) == (row["doc_id"] % 2 == 0) for row in scored]) > 0.9
+
+
 def test_gradients_match_differences():
     draw = np.random.default_rng(2)
     bags = [np.abs(draw.normal(0, 0.1, (n, passage_quality.FEATURES))).astype(np.float32) for n in (1, 4, 2)]
