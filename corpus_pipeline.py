@@ -23,8 +23,10 @@ from adpulse.plans.tables import table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the table ``labels``, finds good enough."""
     model = passage_quality.learn(docs, table(spark, sf_dir, "labels"))
-    scored = passage_quality.score(docs, model, name="quality_score")
-    return scored.filter(F.col("quality_score") >= LEAST_QUALITY).drop("quality_score")
+    # Longer than any column of the documents, so that none is replaced.
+    name = "_".join(["quality", *docs.columns])
+    return passage_quality.score(docs, model, name=name).filter(F.col(f"`{name}`") >= LEAST_QUALITY).select(
+        *(F.col(f"`{column}`") for column in docs.columns))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
