@@ -1,10 +1,11 @@
 """Exact nearest vectors by inner product, from sorted lists without random access.
 
-Each component of the candidates is a sorted list.  A query reads every list from the
-end that suits its sign.  After reading to some depth, what is unseen is bounded by
-the last value read, which gives a lower and an upper bound for every candidate's
-score.  Candidates whose upper bound is below the k-th best lower bound are out; the
-final scores are worked out for the others.
+Each component of the candidates is a sorted list, whose entries also carry the length of
+their vector.  A query reads every list from the end that suits its sign, a step at a time.
+What has been read of a candidate counts exactly.  The rest is bounded by the last value
+read of each list, and by the length that is left of the candidate and of the query.  A
+candidate whose upper bound is below the k-th best lower bound is out.  A query stops
+reading once few candidates are left, and works out the final scores of these.
 """
 
 from __future__ import annotations
@@ -23,51 +24,77 @@ SCALE = 64
 #: Vectors whose lists are sorted together, and queries that read them together.
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 512
-#: Parts of the lists after which bounds are compared.
-DEPTHS = (8, 2)
-
-
-def best_scores(queries: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query, which vectors may be among its ``k`` best; all ties are included.
-
-    Every vector that is missing scores less than ``k`` others.
+#: Steps in which the lists are read; bounds are compared after each.
+STEPS = 16
+#: Queries that show after which step it is worth comparing bounds for all.
+TRIED_QUERIES = 8
+
+
+class SortedLists:
+    """The components of a block of vectors as sorted lists, and the bounds they give."""
+
+    def __init__(self, vectors: np.ndarray, slack: float):
+        self.lists = np.sort(vectors, axis=0)
+        self.values = np.hstack([vectors, vectors])  # read from the high end, and from the low end
+        self.lengths = np.square(vectors).sum(1)
+        self.slack = slack
+
+    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the largest score of every vector, with ``depth`` entries of each list read."""
+        last = np.hstack([self.lists[len(self.lists) - depth], self.lists[depth - 1]])
+        width = len(last) // 2
+        seen = np.hstack([self.values[:, :width] >= last[:width], self.values[:, width:] <= last[width:]])
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        kept = np.where(seen, self.values, 0)
+        score = weights @ kept.T
+        length_left = self.lengths - (weights != 0).astype(kept.dtype) @ np.square(kept).T
+        query_left = np.square(weights) @ (~seen).astype(kept.dtype).T
+        room = np.sqrt(np.maximum(length_left, 0)) * np.sqrt(query_left) + self.slack
+        most = weights @ np.where(seen, 0, last).T + self.slack
+        return score - room, score + np.minimum(room, most)
+
+
+def best_scores(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each query, which vectors may be among its ``k`` best, and how many steps it read.
+
+    Every vector that is missing scores less than ``k`` others, so all ties are included.
+    Both arrays hold whole numbers.
     """
     rows = len(vectors)
     if rows <= k:
-        return [np.arange(rows)] * len(queries)
-    lists = np.sort(vectors, axis=0)
-    signs = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
-    found: list[np.ndarray | None] = [None] * len(queries)
+        return [np.arange(rows)] * len(queries), np.zeros(len(queries), int)
+    kind, slack = _number_type(queries, vectors)
+    queries, lists = queries.astype(kind), SortedLists(vectors.astype(kind), slack)
+    few = max(4 * k, rows // STEPS)
+
+    def candidates(asked: np.ndarray, step: int) -> np.ndarray:
+        lower, upper = lists.bounds(asked, max(1, rows * step // STEPS))
+        return upper >= np.partition(lower, rows - k, axis=1)[:, rows - k, None]
+
+    # Bounds only tighten, so a query that could have stopped earlier loses nothing.
+    tried = queries[:TRIED_QUERIES]
+    first = next((step for step in range(1, STEPS) if 2 * (candidates(tried, step).sum(1) <= few).sum() >= len(tried)),
+                 STEPS)
+    found: list[np.ndarray] = [np.empty(0, int)] * len(queries)
+    steps = np.full(len(queries), STEPS)
     reading = np.arange(len(queries))
-    for part in DEPTHS:
-        depth = rows // part
-        high, low = lists[rows - depth], lists[depth - 1]
-        upper = signs[reading] @ np.hstack([np.maximum(vectors, high), np.minimum(vectors, low)]).T
-        lower = signs[reading] @ np.hstack([np.where(vectors >= high, vectors, lists[0]),
-                                            np.where(vectors <= low, vectors, lists[-1])]).T
-        bound = np.partition(lower, rows - k, axis=1)[:, rows - k]
-        open_ = upper >= bound[:, None]
-        done = open_.sum(1) <= max(4 * k, rows // 16)
+    for step in range(first, STEPS + 1):
+        left = candidates(queries[reading], step)
+        done = (left.sum(1) <= few) | (step == STEPS)
         for place in np.flatnonzero(done):
-            found[reading[place]] = np.flatnonzero(open_[place])
-        if done.mean() < 0.25:
-            reading = reading[~done]
-            break  # the bounds are loose here: read the lists to their ends
+            found[reading[place]] = np.flatnonzero(left[place])
+        steps[reading[done]] = step
         reading = reading[~done]
         if not len(reading):
             break
-    if len(reading):
-        scores = queries[reading] @ vectors.T
-        bound = np.partition(scores, rows - k, axis=1)[:, rows - k]
-        for place, query in enumerate(reading):
-            found[query] = np.flatnonzero(scores[place] >= bound[place])
-    return found
+    return found, steps
 
 
-def _number_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """The fastest type in which every score of these whole numbers is exact."""
-    most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * 4 * queries.shape[1]
-    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+def _number_type(queries: np.ndarray, vectors: np.ndarray) -> tuple[type, float]:
+    """The fastest type for bounds of these whole numbers, and how far rounding can move them."""
+    largest = max(float(np.abs(numbers).max(initial=0)) for numbers in (queries, vectors))
+    most = largest * largest * 4 * queries.shape[1]
+    return (np.float32, 1 + most * 1e-6) if most < 2**24 else (np.float64, 1 + most * 1e-12)
 
 
 def _search_blocks(k: int):
@@ -79,13 +106,11 @@ def _search_blocks(k: int):
                 order = np.argsort(ids, kind="stable")
                 vectors = flat.reshape(len(ids), -1)[order]
                 ids, queries = ids[order], query_flat.reshape(len(query_ids), -1)
-                kind = _number_type(queries, vectors)
-                typed_queries, typed = queries.astype(kind), vectors.astype(kind)
                 out: list[tuple[np.ndarray, ...]] = []
                 # One more than asked for, since the query itself may be among them.
-                for at, near in enumerate(best_scores(typed_queries, typed, k + 1)):
+                for at, near in enumerate(best_scores(queries, vectors, k + 1)[0]):
                     near = near[ids[near] != query_ids[at]]
-                    scores = (typed[near] @ typed_queries[at]).astype(np.int64)
+                    scores = vectors[near] @ queries[at]
                     best = np.argsort(-scores, kind="stable")[:k]
                     out.append((np.full(len(best), query_ids[at]), ids[near[best]], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)],

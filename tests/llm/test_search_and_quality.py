@@ -37,6 +37,17 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch, scale):
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(rows, 20, 20))
 
 
+def test_queries_stop_before_the_lists_end():
+    draw = np.random.default_rng(3)
+    vectors = np.floor(64 * draw.normal(0, 0.125, (2000, 64))).astype(np.int64)
+    queries = vectors[::50]
+    near, steps = sorted_list_search.best_scores(queries, vectors, 20)
+    assert steps.max() < sorted_list_search.STEPS
+    for candidates, scores in zip(near, queries @ vectors.T):
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-20])) <= set(candidates)
+        assert len(candidates) < len(vectors) / 8
+
+
 def test_few_vectors_and_none(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [0.5, 0.5], 1), (20, [-1.0, 0.0], 1)]
     found = sorted_list_search.nearest(vector_table(spark, rows))
