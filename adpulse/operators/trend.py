@@ -58,6 +58,24 @@ def spread_over_windows(per_batch: DataFrame, width: int, last_batch: Column,
             .agg(F.sum("count").cast("bigint").alias("count")))
 
 
+def batch_spells(counts: DataFrame, gap: int) -> DataFrame:
+    """Per ad, its runs of batches: ``first_batch``, ``last_batch`` and the ``clicks`` in them.
+
+    ``counts`` has ``adid``, ``batch_id`` and ``count``.  A batch more than ``gap`` after the
+    ad's one before starts another run.  An ad has one row per batch in the window,
+    however many clicks it gets.
+    """
+    per_batch = counts.groupBy("adid", "batch_id").agg(F.sum("count").alias("count"))
+    order = Window.partitionBy("adid").orderBy("batch_id")
+    starts = F.coalesce(F.col("batch_id") - F.lag("batch_id").over(order) > gap, F.lit(True))
+    return (per_batch.withColumn("starts", starts.cast("int"))
+            .withColumn("spell", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("adid", "spell")
+            .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"),
+                 F.sum("count").cast("bigint").alias("clicks"))
+            .drop("spell"))
+
+
 def window_spans(per_batch: DataFrame, width: int, last_batch: Column, keys: list[str],
                  first_batch: Column | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Spans of window ends (``low`` to ``high``) with the same positive window sum (``count``).

@@ -33,6 +33,9 @@ MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestampType",
 MESSAGE_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, "
                   "timestampType int, key binary, value binary")
 CLICK_TOPIC = "ads_log"
+#: Topic and partition of heartbeats: messages without a payload that only tell the time.
+HEARTBEAT_TOPIC = "_heartbeat"
+HEARTBEAT_PARTITION = -1
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -85,14 +88,14 @@ def with_batch(messages: DataFrame, seconds: int = 3,
     return messages.withColumn("batch_id", arrival_batch(F.col(arrival), seconds))
 
 
-def click_topic_lines(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
+def click_topic_lines(messages: DataFrame, topic: str | Iterable[str] = CLICK_TOPIC) -> DataFrame:
     """Messages of the click topic with the payload decoded: topic, partition, offset,
     timestamp, line."""
     return of_topics(messages, topic).select(
         "topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("line"))
 
 
-def classify_clicks(messages: DataFrame, topic: str = CLICK_TOPIC, keep_text: bool = False) -> DataFrame:
+def classify_clicks(messages: DataFrame, topic: str | Iterable[str] = CLICK_TOPIC, keep_text: bool = False) -> DataFrame:
     """Every distinct message of the click topic, parsed or quarantined.
 
     Columns: partition, offset, timestamp, ts_ms, area, city, userid, adid

@@ -11,8 +11,9 @@ import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adpulse.sources.messages import MESSAGE_SCHEMA
+from adpulse.sources.messages import HEARTBEAT_PARTITION, HEARTBEAT_TOPIC, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 
 def kafka_options(bootstrap_servers: str, topics: str | Iterable[str] | None = None,
@@ -89,6 +90,24 @@ def table_stream(spark: SparkSession, folder: str, schema: str, files: str | Non
     return reader.parquet(folder)
 
 
+def with_heartbeat(messages: DataFrame) -> DataFrame:
+    """A stream of messages with a heartbeat every second, so that micro-batches run while none arrive.
+
+    The ad job needs it to go on with its trend when nobody clicks.
+    """
+    beats = (messages.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1)
+             .load())
+    return messages.select(*MESSAGE_COLUMNS).unionByName(heartbeats(beats))
+
+
+def heartbeats(times: DataFrame) -> DataFrame:
+    """Heartbeat messages at the ``timestamp`` of each row."""
+    return times.select(
+        F.lit(HEARTBEAT_TOPIC).alias("topic"), F.lit(HEARTBEAT_PARTITION).alias("partition"),
+        F.unix_millis("timestamp").alias("offset"), "timestamp", F.lit(0).alias("timestampType"),
+        F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"))
+
+
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Newline-delimited text from a TCP server, one ``value`` row per line.
 
