@@ -146,21 +146,33 @@ def _portions(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield part
 
 
+def _following_heads(heads: DataFrame) -> DataFrame:
+    """For every ``part`` the ``head`` of the part below it; for the lowest, that of the highest.
+
+    With sparse ids there are as many parts as documents, so they are ordered in slices.
+    Only the first head of each slice is ever ordered as a whole.
+    """
+    sliced = stored(heads.repartitionByRange(F.desc("part")).withColumn("slice", F.spark_partition_id()),
+                    "neighbour-slices")
+    order = Window.orderBy("slice")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = sliced.groupBy("slice").agg(F.max_by(F.struct("head"), "part").alias("first"))
+    after = firsts.select("slice", F.coalesce(F.lead("first").over(order), F.first("first").over(whole)).alias("after"))
+    below = F.lead(F.struct("head")).over(Window.partitionBy("slice").orderBy(F.desc("part")))
+    return (sliced.withColumn("below", below).join(after, "slice")
+            .select("part", F.coalesce("below", "after")["head"].alias("head")))
+
+
 def with_neighbours(documents: DataFrame) -> DataFrame:
     """Group ``doc_id, text`` so that each row and the row after it are together.
 
     Rows run by descending ``doc_id``, null last, and start again after the last.
     The result has ``part``, ``ahead``, ``doc_id`` and ``text``; every part holds the
     ids of one range and, marked ``ahead``, a copy of the row that follows them.
-    Only one id per range is ever ordered as a whole.
     """
     part = F.coalesce(F.floor(F.col("doc_id") / NEIGHBOURS), F.lit(-(2**53)))
-    order = Window.orderBy(F.desc("part"))
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = stored(
-        documents.groupBy(part.alias("part")).agg(F.max("doc_id").alias("head"))
-        .select("part", F.when(F.col("part") == F.min("part").over(whole), F.first("head").over(whole))
-                .otherwise(F.lead("head").over(order)).alias("head")), "neighbour-heads")
+    heads = stored(_following_heads(documents.groupBy(part.alias("part")).agg(F.max("doc_id").alias("head"))),
+                   "neighbour-heads")
     ahead = documents.join(broadcast_if_small(heads), F.col("doc_id").eqNullSafe(F.col("head")))
     return (documents.select(part.alias("part"), F.lit(False).alias("ahead"), "doc_id", "text")
             .unionByName(ahead.select("part", F.lit(True).alias("ahead"), "doc_id", "text")))
