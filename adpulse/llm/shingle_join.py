@@ -35,6 +35,8 @@ PERCENT = 80
 COUNTED_SHARE = 0.35
 #: Shingles in more sets than this are frequent.
 RARE_SETS = 20
+#: Sets of one frequent shingle that are compared in one place.
+PLACE_SETS = 500
 #: Frequent shingles that a pair must share in its extended prefixes.
 COMBINATION = 2
 
@@ -193,15 +195,19 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     centres = frequent.groupBy("shingle").agg(
         F.max_by("node", F.struct(F.col("common") / F.col("size"), -F.col("node"))).alias("centre"),
         F.min("size").alias("least_size"))
-    near = stored(frequent.join(centres, "shingle"), "frequent-index")
+    near = stored(frequent.join(broadcast_if_small(stored(centres, "central-sets")), "shingle"), "frequent-index")
     to_centre = stored(verified(near.filter("node != centre").select(
         F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), sets), "centre-links")
     # Sets that share frequent shingles only overlap by `common` of either at most, which bounds the partner's size.
     most_size = F.floor(F.col("common") * (100 + PERCENT) / PERCENT) - F.col("size")
     left = (near.filter((F.col("node") != F.col("centre")) & (most_size >= F.col("least_size")))
             .join(to_centre.select(F.col("a").alias("node"), F.col("b").alias("centre")), ["node", "centre"], "left_anti")
-            .select("shingle", "node", "size", "place", "common"))
-    rest = (left.join(frequent.select("shingle", *sides), "shingle")
+            .select("shingle", "sets", "node", "size", "place", "common"))
+    # The sets of a very frequent shingle are dealt over several places; those left over go to each.
+    places = F.ceil(F.col("sets") / PLACE_SETS)
+    dealt = frequent.select("shingle", *sides, F.pmod(F.xxhash64("node"), places).alias("dealt_to"))
+    rest = (left.withColumn("dealt_to", F.explode(F.sequence(F.lit(0).cast("long"), places - 1)))
+            .join(dealt, ["shingle", "dealt_to"])
             .filter((F.col("node") != F.col("node_b")) & may_link(COMBINATION)
                     & (F.least("common", "common_b") >= least_overlap(F.col("size"), F.col("size_b"))))
             .groupBy(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))

@@ -78,6 +78,13 @@ def test_one_class_of_shingles_alone_gives_the_same_groups(documents, texts, mon
         assert sorted(map(tuple, found)) == brute_force(texts)
 
 
+def test_frequent_shingles_dealt_over_places_give_the_same_groups(documents, texts, monkeypatch):
+    monkeypatch.setattr(shingle_join, "RARE_SETS", 3)
+    monkeypatch.setattr(shingle_join, "PLACE_SETS", 7)
+    found = shingle_join.near_duplicates(documents(texts)).collect()
+    assert sorted(map(tuple, found)) == brute_force(texts)
+
+
 def test_no_documents_have_no_groups(documents):
     assert shingle_join.near_duplicates(documents({})).count() == 0
     assert shingle_join.near_duplicates(documents({4: None})).collect() == [(4, 0, 4)]
