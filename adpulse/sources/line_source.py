@@ -28,20 +28,26 @@ SOURCE_NAME = "line_feed"
 LINE_SCHEMA = "value string, received_at timestamp"
 
 
-def _seq_bounds(path: str) -> tuple[int, int] | None:
-    """Smallest and largest ``seq``: from row-group statistics, or else from the column itself."""
+def _seq_groups(path: str) -> list[tuple[int, int, int]]:
+    """Smallest and largest ``seq`` and number of lines per row group, by statistics or else by the column itself."""
     import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
-    bounds = []
+    groups = []
     for fragment in ds.dataset(path, format="parquet").get_fragments():
         for group in fragment.split_by_row_group():
             stats = group.row_groups[0].statistics.get("seq")
             if not stats:
                 stats = pc.min_max(group.to_table(columns=["seq"]).column("seq")).as_py()
             if stats["min"] is not None:
-                bounds += [int(stats["min"]), int(stats["max"])]
-    return (min(bounds), max(bounds)) if bounds else None
+                groups.append((int(stats["min"]), int(stats["max"]), group.row_groups[0].num_rows))
+    return groups
+
+
+def _seq_bounds(path: str) -> tuple[int, int] | None:
+    """Smallest and largest ``seq``."""
+    groups = _seq_groups(path)
+    return (min(group[0] for group in groups), max(group[1] for group in groups)) if groups else None
 
 
 class LineRange(InputPartition):
@@ -52,8 +58,15 @@ class LineRange(InputPartition):
         self.end = end
 
 
-def _ranges(start: int, end: int, size: int) -> list[LineRange]:
-    return [LineRange(lo, min(lo + size, end)) for lo in range(start, end, size)]
+def _ranges(path: str, start: int, end: int, size: int) -> list[LineRange]:
+    """Ranges that cover ``start`` to ``end``, as many as the lines need, however sparse their numbers are."""
+    cuts = {start, end}
+    for low, high, lines in _seq_groups(path):
+        pieces = -(-lines // size)
+        cuts.update(cut for piece in range(pieces)
+                    if start < (cut := low + (high + 1 - low) * piece // pieces) < end)
+    edges = sorted(cuts)
+    return [LineRange(low, high) for low, high in zip(edges, edges[1:])]
 
 
 def _read_range(path: str, part: LineRange) -> Iterator[tuple]:
@@ -84,7 +97,7 @@ class LineFeedStreamReader(DataSourceStreamReader):
         return {"next": bounds[1] + 1 if bounds else 0}
 
     def partitions(self, start: dict, end: dict) -> list[LineRange]:
-        return _ranges(int(start["next"]), int(end["next"]), self.partition_lines)
+        return _ranges(self.path, int(start["next"]), int(end["next"]), self.partition_lines)
 
     def read(self, partition: LineRange) -> Iterator[tuple]:
         return _read_range(self.path, partition)
@@ -102,7 +115,7 @@ class LineFeedReader(DataSourceReader):
         bounds = _seq_bounds(self.path)
         if bounds is None:
             return []
-        return _ranges(bounds[0], bounds[1] + 1, self.partition_lines)
+        return _ranges(self.path, bounds[0], bounds[1] + 1, self.partition_lines)
 
     def read(self, partition: LineRange) -> Iterator[tuple]:
         return _read_range(self.path, partition)
