@@ -25,9 +25,13 @@ class CounterStore:
         self.seed = seed
 
     def apply(self, delta: DataFrame, batch_id: int) -> None:
-        """Record ``delta`` (keys + value) as the contribution of ``batch_id``."""
-        summed = delta.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
-        summed.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        """Record ``delta`` (keys + value) as the contribution of ``batch_id``.
+
+        Its rows are written as they come: merging adds up those of a key, and grouping a
+        counted delta once more would only hold all its keys in memory again.
+        """
+        rows = delta.select(*self.keys, F.col(self.value).cast("bigint").alias(self.value))
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def deltas(self) -> DataFrame:
         return self.spark.read.option("basePath", self.path).parquet(self.path)

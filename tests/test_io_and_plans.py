@@ -165,6 +165,16 @@ def test_counter_store_applies_a_batch_once(spark, tmp_path):
             .collect()} == {"u": 5, "v": 1}
 
 
+def test_counter_store_writes_a_delta_as_it_comes(spark, tmp_path):
+    seed = spark.createDataFrame([("a", 1)], "userid string, count bigint")
+    store = CounterStore(spark, str(tmp_path), "clicks", ["userid"], seed)
+    delta = spark.createDataFrame([("a", 2), ("a", 3), ("b", 4)], "userid string, count bigint")
+    for _ in range(2):  # applied again under its number, it changes nothing
+        store.apply(delta, 0)
+    assert store.deltas().count() == 3
+    assert {tuple(row) for row in store.merged().collect()} == {("a", 6), ("b", 4)}
+
+
 def test_insert_if_absent_keeps_existing_rows_once(spark):
     existing = spark.createDataFrame([("1", None), ("2", None)], "userid string, added_at timestamp")
     new = spark.createDataFrame([("2",), ("3",), ("3",)], "userid string")
